@@ -79,7 +79,7 @@ def seasonal_trends(listings: DataFrame, sales: DataFrame, weather: DataFrame) -
     joined = pairs_by_day.join(weather.select(F.col("date").alias("sale_date"), "season", "mean_temperature"),
                                "sale_date")
     return (joined.groupBy("season", F.month("sale_date").alias("month"))
-            .agg((F.sum("price_sum") / F.sum("pairs")).cast("double").alias("avg_rental_price"),
+            .agg((F.sum("price_sum").cast("double") / F.sum("pairs")).alias("avg_rental_price"),
                  (F.sum(F.col("mean_temperature") * F.col("pairs"))
                   / F.sum(F.when(F.col("mean_temperature").isNotNull(), F.col("pairs")))).alias("avg_temperature"),
                  F.sum("pairs").alias("rental_count")))
