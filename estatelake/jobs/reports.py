@@ -42,3 +42,7 @@ def approx_area_median_rents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_addresses(silver_sales(spark, source_dir))
+
+
+def trimmed_area_sale_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.trimmed_area_sale_prices(silver_sales(spark, source_dir))

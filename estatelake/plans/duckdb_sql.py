@@ -382,3 +382,100 @@ ROOM_TYPE_PRICES_SQL = _with("""
 SELECT neighbourhood_group, room_type, count(*) AS listing_count, avg(price) AS avg_price,
        avg(availability_365) AS avg_availability
 FROM silver_listings GROUP BY 1, 2""")
+
+
+# ----------------------------------------------------------------- quarantine
+
+_RAW_LISTING_COLS = _LISTING_COLS
+_RAW_SALES_COLS = ("_c0", "borough", "neighborhood", "building_class_category", "tax_class_at_present", "block",
+                   "lot", "building_class_at_present", "address", "apartment_number", "zip_code",
+                   "residential_units", "commercial_units", "total_units", "land_square_feet",
+                   "gross_square_feet", "year_built", "tax_class_at_time_of_sale",
+                   "building_class_at_time_of_sale", "sale_price", "sale_date")
+_RAW_WEATHER_COLS = ("location", "new_york1", "new_york2", "new_york3")
+
+
+def _copies(table: str, cols: tuple[str, ...]) -> str:
+    return f"SELECT *, row_number() OVER (PARTITION BY {', '.join(cols)}) AS copy_no FROM {table}"
+
+
+TAGGED_LISTINGS_SQL = f"""
+SELECT {', '.join(_RAW_LISTING_COLS)},
+  CASE WHEN copy_no > 1 THEN 'duplicate'
+       WHEN price IS NULL OR neighbourhood_group IS NULL OR availability_365 IS NULL THEN 'missing_required'
+       WHEN NOT coalesce({_int_text('price')} > 20, false) THEN 'price'
+       WHEN NOT coalesce(TRY_CAST(minimum_nights AS INTEGER) >= 1, false) THEN 'minimum_nights'
+       WHEN NOT coalesce(TRY_CAST(number_of_reviews AS INTEGER) > 0, false) THEN 'number_of_reviews'
+       WHEN NOT coalesce(TRY_CAST(availability_365 AS INTEGER) > 30
+                         AND TRY_CAST(availability_365 AS INTEGER) <= 365, false) THEN 'availability'
+  END AS reject_reason
+FROM ({_copies('listings', _RAW_LISTING_COLS)})"""
+
+TAGGED_SALES_SQL = f"""
+SELECT {', '.join(_RAW_SALES_COLS)},
+  CASE WHEN copy_no > 1 THEN 'duplicate'
+       WHEN borough IS NULL OR sale_price IS NULL THEN 'missing_required'
+       WHEN NOT coalesce({_int_text('sale_price')} > 10000, false) THEN 'sale_price'
+       WHEN NOT coalesce({_int_text('gross_square_feet')} > 0, false) THEN 'gross_square_feet'
+       WHEN NOT coalesce({_int_text('land_square_feet')} > 0, false) THEN 'land_square_feet'
+       WHEN NOT coalesce(year_built >= 1800 AND year_built <= 2025, false) THEN 'year_built'
+  END AS reject_reason
+FROM ({_copies('property_sales', _RAW_SALES_COLS)})"""
+
+TAGGED_WEATHER_SQL = f"""
+WITH c AS ({_copies('weather_sheet', _RAW_WEATHER_COLS)}),
+n AS (SELECT *, CASE WHEN copy_no = 1 THEN row_number() OVER (
+        ORDER BY copy_no, location ASC NULLS FIRST, new_york1 ASC NULLS FIRST,
+                 new_york2 ASC NULLS FIRST, new_york3 ASC NULLS FIRST) END AS pos FROM c),
+v AS (SELECT *, {_num_text('new_york1', 'FLOAT')} AS hi, {_num_text('new_york2', 'FLOAT')} AS lo,
+             {_num_text('new_york3', 'FLOAT')} AS mid FROM n)
+SELECT {', '.join(_RAW_WEATHER_COLS)},
+  CASE WHEN copy_no > 1 THEN 'duplicate'
+       WHEN pos <= 9 THEN 'skipped'
+       WHEN NOT coalesce(regexp_matches(location, '{ISO_DAY_TEXT}')
+                         AND try_strptime(location, '%Y-%m-%dT%H:%M:%S') IS NOT NULL, false) THEN 'bad_date'
+       WHEN NOT coalesce(hi > 0 AND hi < 50 AND lo > -20 AND lo < 50 AND mid > -20 AND mid < 50
+                         AND lo <= hi AND mid >= lo AND mid <= hi, false) THEN 'temperature'
+  END AS reject_reason
+FROM v"""
+
+REJECTED_LISTINGS_SQL = f"SELECT * FROM ({TAGGED_LISTINGS_SQL}) WHERE reject_reason IS NOT NULL"
+REJECTED_SALES_SQL = f"SELECT * FROM ({TAGGED_SALES_SQL}) WHERE reject_reason IS NOT NULL"
+REJECTED_WEATHER_ROWS_SQL = f"SELECT * FROM ({TAGGED_WEATHER_SQL}) WHERE reject_reason IS NOT NULL"
+
+CLEANING_SUMMARY_SQL = f"""
+SELECT 'listings' AS table_name, coalesce(reject_reason, 'kept') AS outcome, count(*) AS row_count
+FROM ({TAGGED_LISTINGS_SQL}) GROUP BY 1, 2
+UNION ALL
+SELECT 'property_sales', coalesce(reject_reason, 'kept'), count(*) FROM ({TAGGED_SALES_SQL}) GROUP BY 1, 2
+UNION ALL
+SELECT 'weather_sheet', coalesce(reject_reason, 'kept'), count(*) FROM ({TAGGED_WEATHER_SQL}) GROUP BY 1, 2"""
+
+LATEST_LISTING_SNAPSHOT_SQL = _with("""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC NULLS LAST) AS rn
+  FROM silver_listings) WHERE rn = 1""")
+
+STREAM_BOROUGH_PRICES_SQL = _with(f"""
+SELECT borough_name, count(*) AS sales_count, {_round2('avg(sale_price)')} AS avg_property_price
+FROM silver_sales GROUP BY borough_name""")
+
+_SILVER_SALES_COLS = ("borough", "neighborhood", "building_class_category", "tax_class_at_present", "block", "lot",
+                      "building_class_at_present", "address", "apartment_number", "zip_code",
+                      "residential_units", "commercial_units", "total_units", "land_square_feet",
+                      "gross_square_feet", "year_built", "tax_class_at_time_of_sale",
+                      "building_class_at_time_of_sale", "sale_price", "sale_date", "borough_name")
+
+PUBLISH_MERGE_SCHEMA_SQL = _with(f"""
+SELECT * REPLACE (CAST(NULL AS INTEGER) AS zip_code), 'v2' AS note FROM silver_sales""")
+
+PUBLISH_REPLACE_SCHEMA_SQL = _with(f"""
+SELECT {', '.join(c for c in _SILVER_SALES_COLS if c != 'zip_code')}, 'v2' AS note FROM silver_sales""")
+
+INGEST_LISTINGS_SQL = "SELECT * FROM listings"
+
+INGEST_PROPERTY_SALES_SQL = (
+    "SELECT " + ", ".join(f"{c} AS {c.upper()}" for c in _RAW_SALES_COLS) + " FROM property_sales")
+
+INGEST_WEATHER_WORKBOOKS_SQL = """
+SELECT location, new_york1 AS New_York1, new_york2 AS New_York2, new_york3 AS New_York3 FROM weather_sheet"""

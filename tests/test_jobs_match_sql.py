@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from estatelake.jobs import gold, reports, silver
+from estatelake.jobs import gold, reports, silver, snapshots
 from estatelake.plans import duckdb_sql as Q
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -49,6 +49,11 @@ CASES = {
     "yearly_area_prices": (reports.yearly_area_prices, Q.YEARLY_AREA_PRICES_SQL),
     "building_class_prices": (reports.building_class_prices, Q.BUILDING_CLASS_PRICES_SQL),
     "room_type_prices": (reports.room_type_prices, Q.ROOM_TYPE_PRICES_SQL),
+    "rejected_listings": (silver.rejected_listings, Q.REJECTED_LISTINGS_SQL),
+    "rejected_sales": (silver.rejected_sales, Q.REJECTED_SALES_SQL),
+    "rejected_weather_rows": (silver.rejected_weather_rows, Q.REJECTED_WEATHER_ROWS_SQL),
+    "cleaning_summary": (silver.cleaning_summary, Q.CLEANING_SUMMARY_SQL),
+    "latest_listing_snapshot": (snapshots.latest_listing_snapshot, Q.LATEST_LISTING_SNAPSHOT_SQL),
 }
 
 ORDERED = {"peak_months"}
