@@ -1,10 +1,14 @@
 """Silver cleaning of the three raw inputs, and the reasons rows are rejected.
 
-Each cleaner runs the same ordered steps: drop exact copies, drop rows missing
-a required value, convert types leniently, then keep rows passing every
-validity rule (a NULL fails).  Copies are removed before conversion, so two
+Each cleaner applies the same ordered steps: drop exact copies, drop rows
+missing a required value, convert types leniently, then keep rows passing
+every validity rule (a NULL fails).  Copies are compared on raw values, so two
 distinct raw rows that convert to equal values both stay.
 
+The rules look at one row at a time and copies are identical, so the plans
+filter first and remove copies afterwards: the same rows, but rejected rows
+never reach the copy-removal shuffle.
+
 The same ordered rules label every discarded raw row with the first reason
 that removed it (:func:`tag_listings`, :func:`tag_sales`, :func:`tag_weather`),
 so kept rows plus rejected rows always account for the whole input.
@@ -47,13 +51,6 @@ def _all_pass(checks: Checks) -> Column:
     return out
 
 
-def _first_failure(checks: Checks) -> Column:
-    out = None
-    for reason, pred in checks:
-        out = (F.when if out is None else out.when)(~_passes(pred), F.lit(reason))
-    return out
-
-
 def _required_present(names: Sequence[str]) -> Column:
     out = F.lit(True)
     for n in names:
@@ -109,10 +106,10 @@ def clean_listings(raw: DataFrame, rules: ListingRules = ListingRules()) -> Data
     Every scrape of a listing id stays; columns keep their raw order and names
     (lower-cased), and text keeps its case and spaces.
     """
-    df = drop_copies(lowercase_columns(raw))
-    df = df.filter(_required_present(LISTING_REQUIRED))
-    df = df.withColumns(listing_conversions(df))
-    return df.filter(_all_pass(listing_checks(F.col, rules)))
+    df = lowercase_columns(raw)
+    conv = listing_conversions(df)
+    df = df.filter(_required_present(LISTING_REQUIRED) & _all_pass(listing_checks(lambda c: conv[c], rules)))
+    return drop_copies(df).withColumns(conv)
 
 
 def tag_listings(raw: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
@@ -187,10 +184,11 @@ def clean_property_sales(raw: DataFrame, as_of: dt.date | str | None = None,
     source; deduplicating on it gives the same rows with a narrower shuffle.
     """
     df = lowercase_columns(raw)
-    df = drop_copies(df, copy_key)
-    df = df.filter(_required_present(SALES_REQUIRED))
-    df = df.withColumns(sales_conversions(df))
-    df = df.filter(_all_pass(sales_checks(F.col, as_of, rules)))
+    conv = sales_conversions(df)
+    df = df.filter(_required_present(SALES_REQUIRED) & _all_pass(sales_checks(lambda c: conv[c], as_of, rules)))
+    # With a copy key, copies are identical whole rows, so converting first is
+    # equivalent and keeps the dedup's carried values fixed-width where possible.
+    df = drop_copies(df.withColumns(conv), copy_key) if copy_key else drop_copies(df).withColumns(conv)
     types = {f.name: f.dataType for f in df.schema.fields}
     df = df.withColumns({
         "sale_date": sale_date(F.col("sale_date"), types["sale_date"]),
