@@ -1,12 +1,18 @@
 """Iterative outlier trimming per group.
 
-Each round computes every active group's mean and population standard
-deviation of its kept values (an aggregate Spark combines map-side), joins
-those per-group figures back, and removes values farther than z standard
-deviations from the mean.  Groups whose round removed nothing have
-converged and are set aside; only the others are processed again.  The
-working set is checkpointed every round, so each round's plan starts from
-stored data however many rounds are needed.
+A round removes every value farther than z population standard deviations
+from the mean of the group's kept values; rounds repeat until one removes
+nothing.  Removal only ever cuts values off the two ends of a group's sorted
+values, so the kept values are always those between the smallest and the
+largest kept value.  A group's whole state therefore fits in one small row:
+kept count, mean, standard deviation, smallest and largest kept value.
+
+Each round is one aggregate over the input (materialised once) joined with
+the state of the groups still changing.  The state table, one row per group,
+is kept in memory between rounds and checkpointed every few rounds, so plans
+stay short however many rounds run and a lost executor costs at most a few
+rounds of small recomputation.  Spark combines the aggregate map-side, so a hot group costs no more than a
+spread-out one.
 """
 
 from __future__ import annotations
@@ -18,43 +24,51 @@ from pyspark.sql import functions as F
 
 from estatelake.operators.lineage import cut_lineage
 
-OUT = "_removed_in"
+_V = "_value"
+# Rounds between reliable checkpoints of the per-group state.
+RELIABLE_EVERY = 4
 
 
-def trim_rounds(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0) -> DataFrame:
-    """Rows of ``df`` (keys and value) with ``_removed_in``: the round that
-    removed the value, or NULL when it was never removed."""
-    keys = list(keys)
-    active = cut_lineage(df.select(*keys, value).withColumn(OUT, F.lit(None).cast("int")))
-    settled: list[DataFrame] = []
-    round_no = 0
-    while True:
-        round_no += 1
-        stats = (active.filter(F.col(OUT).isNull()).groupBy(*keys)
-                 .agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd")))
-        removes = F.col(OUT).isNull() & (F.abs(F.col(value) - F.col("_mean")) > F.lit(z) * F.col("_sd"))
-        marked = cut_lineage(active.join(stats, keys, "left")
-                             .withColumn(OUT, F.when(removes, F.lit(round_no)).otherwise(F.col(OUT)))
-                             .drop("_mean", "_sd"))
-        moving = marked.filter(F.col(OUT) == round_no).select(*keys).distinct()
-        if moving.isEmpty():
-            settled.append(marked)
-            break
-        settled.append(marked.join(moving, keys, "left_anti"))
-        active = marked.join(moving, keys, "left_semi")
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(_V).alias("_mean"), F.stddev_pop(_V).alias("_sd"),
+        F.min(_V).alias("_lo"), F.max(_V).alias("_hi"))
 
 
 def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0) -> DataFrame:
-    """Per group: all values counted, values kept, mean of the kept values and
-    the number of rounds that removed at least one value."""
-    rounds = trim_rounds(df, keys, value, z)
-    kept = F.col(OUT).isNull()
-    return (rounds.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("sales_count"),
-                 F.count(F.when(kept, F.lit(1))).alias("kept_count"),
-                 F.avg(F.when(kept, F.col(value))).alias("trimmed_mean"),
-                 F.coalesce(F.max(OUT), F.lit(0)).cast("int").alias("rounds")))
+    """Per group: ``sales_count`` (all values), ``kept_count``, ``trimmed_mean``
+    (mean of the kept values) and ``rounds`` (rounds that removed a value)."""
+    keys = list(keys)
+    data = cut_lineage(df.select(*keys, F.col(value).cast("double").alias(_V)))
+    state = cut_lineage(_stats(data, keys)
+                        .withColumn("_count", F.col("_n"))
+                        .withColumn("_rounds", F.lit(0))
+                        .withColumn("_active", F.lit(True)))
+    round_no = 0
+    changing = not state.filter("_active").isEmpty()
+    while changing:
+        round_no += 1
+        bounds = state.filter("_active").select(*keys, "_mean", "_sd", "_lo", "_hi")
+        within = (data.join(bounds, keys)
+                  .filter(F.col(_V).between(F.col("_lo"), F.col("_hi"))
+                          & (F.abs(F.col(_V) - F.col("_mean")) <= F.lit(z) * F.col("_sd")))
+                  .select(*keys, _V))
+        nxt = _stats(within, keys).select(*keys, *[F.col(c).alias(f"{c}_next")
+                                                   for c in ("_n", "_mean", "_sd", "_lo", "_hi")])
+        joined = state.join(nxt, keys, "left")
+        n_next = F.coalesce(F.col("_n_next"), F.lit(0).cast("bigint"))
+        removed = F.col("_active") & (n_next < F.col("_n"))
+        previous = state
+        state = joined.select(
+            *keys, "_count",
+            *[F.when(removed, F.col(f"{c}_next") if c != "_n" else n_next).otherwise(F.col(c)).alias(c)
+              for c in ("_n", "_mean", "_sd", "_lo", "_hi")],
+            (F.col("_rounds") + F.when(removed, 1).otherwise(0)).alias("_rounds"),
+            removed.alias("_active"))
+        # The state is one row per group: kept in memory between rounds and
+        # written to the checkpoint folder every few rounds to bound lineage.
+        state = cut_lineage(state) if round_no % RELIABLE_EVERY == 0 else state.persist()
+        changing = not state.filter("_active").isEmpty()
+        previous.unpersist()
+    return state.select(*keys, F.col("_count").alias("sales_count"), F.col("_n").alias("kept_count"),
+                        F.col("_mean").alias("trimmed_mean"), F.col("_rounds").cast("int").alias("rounds"))
