@@ -133,15 +133,15 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     The first row of each sheet is its header: blank names become
     ``_c<position>``, repeated names get their zero-based position appended,
     and names are sanitised (trimmed, spaces made '_').  All workbooks must
-    share one header.  Only the headers (one short row per file) reach the
-    driver; the data rows stay distributed.
+    share one header.  Only distinct headers (at most two: one, or a mismatch
+    to report) reach the driver; the data rows stay distributed.
     """
-    headers = {tuple(r.cells) for r in
-               _files(spark, path).mapInPandas(_decode(1), _CELLS_SCHEMA).select("cells").collect()}
+    first_rows = _files(spark, path).mapInPandas(_decode(1), _CELLS_SCHEMA).select("cells").distinct()
+    headers = {tuple(r.cells) for r in first_rows.limit(2).collect()}
     if not headers:
         raise FileNotFoundError(f"no workbooks below {path}")
     if len(headers) > 1:
-        raise WorkbookHeaderError(f"workbooks below {path} have different headers: {sorted(headers)}")
+        raise WorkbookHeaderError(f"workbooks below {path} have different headers: {[list(h) for h in headers]}")
     names = sanitize_names(suffix_repeated(list(next(iter(headers)))))
     rows = _files(spark, path).mapInPandas(_decode(None), _CELLS_SCHEMA).filter(F.col("sheet_row") > 0)
     return rows.select(*[F.try_element_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])

@@ -48,13 +48,21 @@ LISTING_CASES = [
 ]
 
 
-@pytest.mark.parametrize("changes,price", LISTING_CASES)
-def test_listing_rule(spark, changes, price):
-    df = spark.createDataFrame([listing(1, **changes)], LISTINGS_SCHEMA)
-    out = clean_listings(df).collect()
-    assert (out[0]["price"] if out else None) == price
-    tagged = tag_listings(df).collect()[0]
-    assert (tagged["reject_reason"] is None) == (price is not None)
+@pytest.fixture(scope="module")
+def listing_results(spark):
+    """Every listing case in one frame (id = case number), cleaned and tagged once."""
+    df = spark.createDataFrame([listing(i, **c) for i, (c, _) in enumerate(LISTING_CASES)], LISTINGS_SCHEMA)
+    prices = {r["id"]: r["price"] for r in clean_listings(df).collect()}
+    reasons = {r["id"]: r["reject_reason"] for r in tag_listings(df).collect()}
+    return prices, reasons
+
+
+@pytest.mark.parametrize("case", range(len(LISTING_CASES)))
+def test_listing_rule(listing_results, case):
+    prices, reasons = listing_results
+    expected = LISTING_CASES[case][1]
+    assert prices.get(case) == expected
+    assert (reasons[case] is None) == (expected is not None)
 
 
 def test_listing_conversions(spark):
@@ -85,11 +93,21 @@ SALES_CASES = [
 ]
 
 
-@pytest.mark.parametrize("changes,kept", SALES_CASES)
-def test_sales_rule(spark, changes, kept):
-    df = spark.createDataFrame([sale(1, **changes)], PROPERTY_SALES_SCHEMA)
-    assert clean_property_sales(df, as_of=AS_OF).count() == int(kept)
-    assert (tag_sales(df, as_of=AS_OF).collect()[0]["reject_reason"] is None) == kept
+@pytest.fixture(scope="module")
+def sales_results(spark):
+    df = spark.createDataFrame([sale(i, address=str(i), **c) for i, (c, _) in enumerate(SALES_CASES)],
+                               PROPERTY_SALES_SCHEMA)
+    kept = {r["address"] for r in clean_property_sales(df, as_of=AS_OF).collect()}
+    reasons = {r["_c0"]: r["reject_reason"] for r in tag_sales(df, as_of=AS_OF).collect()}
+    return kept, reasons
+
+
+@pytest.mark.parametrize("case", range(len(SALES_CASES)))
+def test_sales_rule(sales_results, case):
+    kept, reasons = sales_results
+    expected = SALES_CASES[case][1]
+    assert (str(case) in kept) == expected
+    assert (reasons[case] is None) == expected
 
 
 def test_sales_derived_columns(spark):
@@ -135,20 +153,27 @@ WEATHER_CASES = [
 ]
 
 
-@pytest.mark.parametrize("temps,kept", WEATHER_CASES)
-def test_weather_rule(spark, temps, kept):
-    df = spark.createDataFrame([("2017-01-02T00:00:00",) + temps], WEATHER_SHEET_SCHEMA)
-    out = clean_weather(df, skip_rows=0).collect()
-    assert len(out) == int(kept)
+@pytest.fixture(scope="module")
+def weather_results(spark):
+    """Each case on its own day of 2017, cleaned once without skipping rows."""
+    rows = [(f"2017-01-{i + 1:02d}T00:00:00",) + temps for i, (temps, _) in enumerate(WEATHER_CASES)]
+    out = clean_weather(spark.createDataFrame(rows, WEATHER_SHEET_SCHEMA), skip_rows=0).collect()
+    return {r["date"].day - 1: r for r in out}
+
+
+@pytest.mark.parametrize("case", range(len(WEATHER_CASES)))
+def test_weather_rule(weather_results, case):
+    kept = WEATHER_CASES[case][1]
+    assert (case in weather_results) == kept
     if kept:
-        assert out[0]["season"] == "Winter" and out[0]["date"] == dt.date(2017, 1, 2)
+        assert weather_results[case]["season"] == "Winter"
 
 
-@pytest.mark.parametrize("location", ["2017-01-02 00:00:00", "lat", None, "2017-02-30T00:00:00"])
-def test_weather_bad_dates(spark, location):
-    df = spark.createDataFrame([(location, "10", "1", "5")], WEATHER_SHEET_SCHEMA)
+def test_weather_bad_dates(spark):
+    bad = ["2017-01-02 00:00:00", "lat", None, "2017-02-30T00:00:00"]
+    df = spark.createDataFrame([(loc, "10", "1", "5") for loc in bad], WEATHER_SHEET_SCHEMA)
     assert clean_weather(df, skip_rows=0).count() == 0
-    assert tag_weather(df, skip_rows=0).collect()[0]["reject_reason"] == "bad_date"
+    assert [r["reject_reason"] for r in tag_weather(df, skip_rows=0).collect()] == ["bad_date"] * 4
 
 
 def test_weather_types(spark):
