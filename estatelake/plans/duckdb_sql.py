@@ -472,10 +472,18 @@ SELECT * REPLACE (CAST(NULL AS INTEGER) AS zip_code), 'v2' AS note FROM silver_s
 PUBLISH_REPLACE_SCHEMA_SQL = _with(f"""
 SELECT {', '.join(c for c in _SILVER_SALES_COLS if c != 'zip_code')}, 'v2' AS note FROM silver_sales""")
 
-INGEST_LISTINGS_SQL = "SELECT * FROM listings"
-
-INGEST_PROPERTY_SALES_SQL = (
-    "SELECT " + ", ".join(f"{c} AS {c.upper()}" for c in _RAW_SALES_COLS) + " FROM property_sales")
+# CSV landing reads empty text back as NULL.
+_LISTING_TEXT = ("name", "host_name", "neighbourhood_group", "neighbourhood", "room_type", "price")
+_SALES_TEXT = ("neighborhood", "building_class_category", "tax_class_at_present", "building_class_at_present",
+               "address", "apartment_number", "land_square_feet", "gross_square_feet",
+               "building_class_at_time_of_sale", "sale_price", "sale_date")
+
+INGEST_LISTINGS_SQL = "SELECT " + ", ".join(
+    f"NULLIF({c}, '') AS {c}" if c in _LISTING_TEXT else c for c in _LISTING_COLS) + " FROM listings"
+
+INGEST_PROPERTY_SALES_SQL = "SELECT " + ", ".join(
+    f"NULLIF({c}, '') AS {c.upper()}" if c in _SALES_TEXT else f"{c} AS {c.upper()}"
+    for c in _RAW_SALES_COLS) + " FROM property_sales"
 
 INGEST_WEATHER_WORKBOOKS_SQL = """
 SELECT location, new_york1 AS New_York1, new_york2 AS New_York2, new_york3 AS New_York3 FROM weather_sheet"""

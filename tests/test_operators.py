@@ -103,3 +103,16 @@ def test_trimmed_area_prices_on_real_rows(spark, data_dir):
         assert r["trimmed_mean"] == pytest.approx(mean, rel=1e-9)
     assert len(out) == pdf.groupby(["a", "borough_name"]).ngroups
     assert isinstance(pdf, pd.DataFrame)
+
+
+def test_session_sizing(spark):
+    from estatelake.session import shuffle_partitions_for, tune_for_input
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 2**40) == 409600
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    applied = tune_for_input(spark, 10 * 2**30)
+    assert applied["spark.sql.shuffle.partitions"] == "40"
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
