@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,12 @@ def _decode(limit: int | None):
     return run
 
 
+# The decoder depends only on the standard library and pandas, so it is
+# shipped to the tasks with the job instead of being imported there by name;
+# the executors then need no copy of this package to decode workbooks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
