@@ -79,6 +79,10 @@ def unmatched_areas(spark: SparkSession, source_dir: str) -> DataFrame:
     return areas.unmatched_areas(nstats, pstats)
 
 
+def area_host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return areas.area_host_concentration(silver_listings(spark, source_dir))
+
+
 def neighbourhood_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     return areas.neighbourhood_spellings(silver_listings(spark, source_dir), silver_sales(spark, source_dir))
 
@@ -130,9 +134,9 @@ def listing_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ seasons
 
-def rentals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Listing-sale pairs per area (lazy; never stored)."""
-    return seasonal.rentals(silver_listings(spark, source_dir), silver_sales(spark, source_dir))
+def rental_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings, sales and listing-sale pairs per matched area."""
+    return seasonal.rental_pair_counts(silver_listings(spark, source_dir), silver_sales(spark, source_dir))
 
 
 def weather_trends(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -149,3 +149,19 @@ def neighbourhood_spellings(listings: DataFrame, sales: DataFrame) -> DataFrame:
     return (lst.unionByName(sal)
             .select("source", "borough", "spelling", area_name(F.col("spelling")).alias("area_name"),
                     "row_count"))
+
+
+def area_host_concentration(listings: DataFrame) -> DataFrame:
+    """Per rental area: listings, distinct hosts, and the largest host's
+    listing count and share, to flag areas dominated by one operator.
+
+    Counts per (area, host) are combined map-side before the shuffle, so a
+    host owning a large share of all listings never concentrates in one task.
+    """
+    per_host = (listings.filter(F.col("neighbourhood").isNotNull())
+                .groupBy(area_name(F.col("neighbourhood")).alias("area_name"), "neighbourhood_group", "host_id")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_host.groupBy("area_name", "neighbourhood_group")
+            .agg(F.sum("_n").alias("listing_count"), F.count(F.lit(1)).alias("host_count"),
+                 F.max("_n").alias("top_host_listings"))
+            .withColumn("top_host_share", F.col("top_host_listings") / F.col("listing_count")))

@@ -297,7 +297,16 @@ trends AS (
   FROM pairs p JOIN silver_weather w ON p.sale_date = w.date
   GROUP BY 1, 2)"""
 
-RENTALS_SQL = _with("SELECT * FROM pairs", _RENTALS)
+RENTAL_PAIR_COUNTS_SQL = _with("""
+SELECT n.area AS area_name, n.neighbourhood_group AS borough_name, n.listing_count, p.sales_count,
+       n.listing_count * p.sales_count AS pair_count
+FROM (SELECT area, neighbourhood_group, count(*) AS listing_count FROM nstats_rows GROUP BY 1, 2) n
+JOIN (SELECT area, borough_name, count(*) AS sales_count FROM pstats_rows GROUP BY 1, 2) p
+  ON n.area = p.area AND n.neighbourhood_group = p.borough_name""", f"""
+nstats_rows AS (SELECT {_area('neighbourhood')} AS area, neighbourhood_group FROM silver_listings
+                WHERE neighbourhood IS NOT NULL),
+pstats_rows AS (SELECT {_area('neighborhood')} AS area, borough_name FROM silver_sales
+                WHERE neighborhood IS NOT NULL)""")
 SEASONAL_TRENDS_SQL = _with("SELECT * FROM trends", _RENTALS)
 
 PEAK_MONTHS_SQL = _with("""
@@ -487,3 +496,10 @@ INGEST_PROPERTY_SALES_SQL = "SELECT " + ", ".join(
 
 INGEST_WEATHER_WORKBOOKS_SQL = """
 SELECT location, new_york1 AS New_York1, new_york2 AS New_York2, new_york3 AS New_York3 FROM weather_sheet"""
+
+AREA_HOST_CONCENTRATION_SQL = _with(f"""
+SELECT area_name, neighbourhood_group, sum(n) AS listing_count, count(*) AS host_count,
+       max(n) AS top_host_listings, max(n) / sum(n) AS top_host_share
+FROM (SELECT {_area('neighbourhood')} AS area_name, neighbourhood_group, host_id, count(*) AS n
+      FROM silver_listings WHERE neighbourhood IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY 1, 2""")

@@ -1,8 +1,8 @@
 """Listing-sale pairs, weather trends and seasonal activity.
 
-``rentals`` pairs every listing with every sale of its area, so its size is
-the sum over areas of listings x sales: quadratic in a hot area.  The
-seasonal and property-type marts never build it.  They reduce listings to a
+Pairing every listing with every sale of its area gives a relation whose
+size is the sum over areas of listings x sales: quadratic in a hot area.
+The seasonal and property-type marts never build it.  They reduce listings to a
 count and a price sum per area, reduce sales to counts per area and day (or
 building class), join those aggregates, and multiply: a sale joined with an
 area of n listings whose prices sum to P stands for n pairs whose prices sum
@@ -20,26 +20,18 @@ from estatelake.functions.calendar import season, season_of_month
 # Price sums multiplied by pair counts are kept exact and overflow-free.
 _EXACT = "decimal(38,0)"
 
-RENTALS_COLUMNS = ("id", "neighbourhood", "neighbourhood_group", "price",
-                   "sale_date", "sale_price", "building_class_category")
-
-
-def rentals(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every (listing, sale) pair of the same area: equal non-NULL normalised
-    names and ``neighbourhood_group`` equal to ``borough_name``.
-
-    The relation grows with listings x sales per area and is meant to be
-    consumed lazily, not stored.  The join is an equi-join on the area key;
-    adaptive execution splits a skewed area across tasks.
-    """
-    l = listings.select("id", "neighbourhood", "neighbourhood_group", "price",
-                        area_name(F.col("neighbourhood")).alias("_area")).alias("l")
-    s = sales.select("sale_date", "sale_price", "building_class_category", "borough_name",
-                     area_name(F.col("neighborhood")).alias("_area")).alias("s")
-    j = l.join(s, (F.col("l._area") == F.col("s._area"))
-               & (F.col("l.neighbourhood_group") == F.col("s.borough_name")))
-    return j.select(*[F.col(c) for c in ("l.id", "l.neighbourhood", "l.neighbourhood_group", "l.price",
-                                         "s.sale_date", "s.sale_price", "s.building_class_category")])
+def rental_pair_counts(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Size of the listing-sale pair relation per area, without building it:
+    listings, sales and their product for every area present on both sides
+    (equal non-NULL normalised names, ``neighbourhood_group`` equal to
+    ``borough_name``)."""
+    per_sales = (sales.filter(F.col("neighborhood").isNotNull())
+                 .groupBy(area_name(F.col("neighborhood")).alias("_area"), "borough_name")
+                 .agg(F.count(F.lit(1)).alias("sales_count")))
+    return (listing_area_totals(listings).join(per_sales, ["_area", "borough_name"])
+            .select(F.col("_area").alias("area_name"), "borough_name",
+                    F.col("listing_n").alias("listing_count"), "sales_count",
+                    (F.col("listing_n") * F.col("sales_count")).alias("pair_count")))
 
 
 def listing_area_totals(listings: DataFrame) -> DataFrame:
@@ -65,7 +57,7 @@ def seasonal_trends(listings: DataFrame, sales: DataFrame, weather: DataFrame) -
     """Listing price, temperature and listing-sale pair counts per season of
     the weather row and month of sale, joining area pairs to daily weather.
 
-    Equal to grouping ``rentals`` joined with weather on the sale date: a sale
+    Equal to grouping the listing-sale pairs joined with weather on the sale date: a sale
     in an area with n listings contributes n pairs per weather row of its day.
     """
     per_area = listing_area_totals(listings)

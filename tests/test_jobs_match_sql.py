@@ -35,7 +35,8 @@ CASES = {
     "listing_price_gaps": (gold.listing_price_gaps, Q.LISTING_PRICE_GAPS_SQL),
     "unmatched_areas": (gold.unmatched_areas, Q.UNMATCHED_AREAS_SQL),
     "neighbourhood_spellings": (gold.neighbourhood_spellings, Q.NEIGHBOURHOOD_SPELLINGS_SQL),
-    "rentals": (gold.rentals, Q.RENTALS_SQL),
+    "rental_pair_counts": (gold.rental_pair_counts, Q.RENTAL_PAIR_COUNTS_SQL),
+    "area_host_concentration": (gold.area_host_concentration, Q.AREA_HOST_CONCENTRATION_SQL),
     "weather_trends": (gold.weather_trends, Q.WEATHER_TRENDS_SQL),
     "seasonal_trends": (gold.seasonal_trends, Q.SEASONAL_TRENDS_SQL),
     "peak_months": (gold.peak_months, Q.PEAK_MONTHS_SQL),
