@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.jobs.inputs import AS_OF, silver_listings, silver_sales, silver_weather
-from estatelake.plans.cleaning import REASON, rejected, tag_listings, tag_sales, tag_weather
+from estatelake.plans.cleaning import (listing_outcome_counts, rejected, sales_outcome_counts, tag_listings,
+                                       tag_sales, tag_weather, weather_outcome_counts)
 from estatelake.sources.raw import LISTINGS, PROPERTY_SALES, WEATHER_SHEET, raw_listings, raw_sales, raw_weather
 from estatelake.sources.schemas import SALES_COPY_KEY
 from estatelake.sources.tables import SILVER, publish, session_lakehouse
@@ -60,15 +61,18 @@ def rejected_weather_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw row counts per table and outcome ('kept' or the reject reason)."""
-    parts = []
-    for table, tagged in ((LISTINGS, tagged_listings(spark, source_dir)),
-                          (PROPERTY_SALES, tagged_sales(spark, source_dir)),
-                          (WEATHER_SHEET, tagged_weather(spark, source_dir))):
-        parts.append(tagged.groupBy(F.coalesce(F.col(REASON), F.lit("kept")).alias("outcome"))
-                     .agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(table).alias("table_name"), "outcome", "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Raw row counts per table and outcome ('kept' or the reject reason).
+
+    Each table is reduced to its distinct rows with their multiplicity in one
+    aggregate; the outcomes follow the same ordered rules as the quarantine.
+    """
+    parts = [
+        (LISTINGS, listing_outcome_counts(raw_listings(spark, source_dir))),
+        (PROPERTY_SALES, sales_outcome_counts(raw_sales(spark, source_dir), as_of=AS_OF)),
+        (WEATHER_SHEET, weather_outcome_counts(raw_weather(spark, source_dir))),
+    ]
+    out = None
+    for table, counts in parts:
+        part = counts.select(F.lit(table).alias("table_name"), "outcome", "row_count")
+        out = part if out is None else out.unionByName(part)
     return out

@@ -291,3 +291,61 @@ def tag_weather(raw: DataFrame, skip_rows: int = DEFAULT_SKIP_ROWS,
 def rejected(tagged: DataFrame) -> DataFrame:
     """The rejected rows of a tagged frame."""
     return tagged.filter(F.col(REASON).isNotNull())
+
+
+# --------------------------------------------------------------------------
+# Outcome counts
+# --------------------------------------------------------------------------
+
+KEPT = "kept"
+_COPIES = "_copies"
+
+
+def _count_outcomes(distinct: DataFrame, reason: Column) -> DataFrame:
+    """(outcome, row_count) from distinct rows carrying their multiplicity:
+    each distinct row counts once under its reason (or kept) and its extra
+    copies count as duplicates."""
+    outcome = F.coalesce(reason, F.lit(KEPT))
+    both = F.explode(F.array(
+        F.struct(outcome.alias("outcome"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit(DUPLICATE).alias("outcome"), (F.col(_COPIES) - 1).alias("n"))))
+    return (distinct.select(both.alias("_o")).groupBy(F.col("_o.outcome").alias("outcome"))
+            .agg(F.sum("_o.n").alias("row_count")).filter(F.col("row_count") > 0))
+
+
+def _with_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+
+
+def listing_outcome_counts(raw: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
+    """Raw listing rows per cleaning outcome, in one aggregate over distinct rows."""
+    d = _with_copies(lowercase_columns(raw))
+    conv = listing_conversions(d)
+    reason = F.when(~_required_present(LISTING_REQUIRED), F.lit(MISSING_REQUIRED))
+    for name, pred in listing_checks(lambda c: conv[c], rules):
+        reason = reason.when(~_passes(pred), F.lit(name))
+    return _count_outcomes(d, reason)
+
+
+def sales_outcome_counts(raw: DataFrame, as_of: dt.date | str | None = None,
+                         rules: SalesRules = SalesRules()) -> DataFrame:
+    """Raw sale rows per cleaning outcome, in one aggregate over distinct rows."""
+    d = _with_copies(lowercase_columns(raw))
+    conv = sales_conversions(d)
+    reason = F.when(~_required_present(SALES_REQUIRED), F.lit(MISSING_REQUIRED))
+    for name, pred in sales_checks(lambda c: conv[c], as_of, rules):
+        reason = reason.when(~_passes(pred), F.lit(name))
+    return _count_outcomes(d, reason)
+
+
+def weather_outcome_counts(raw: DataFrame, skip_rows: int = DEFAULT_SKIP_ROWS,
+                           rules: WeatherRules = WeatherRules()) -> DataFrame:
+    """Raw weather rows per cleaning outcome, in one aggregate over distinct rows."""
+    d = _with_copies(lowercase_columns(raw))
+    cols = [c for c in d.columns if c != _COPIES]
+    d = match_rows(d, leading_rows(d.select(*cols), "location", skip_rows), "_skipped")
+    reason = (F.when(F.col("_skipped"), F.lit(SKIPPED))
+              .when(iso_day(F.col("location")).isNull(), F.lit(BAD_DATE)))
+    for name, pred in weather_checks(rules):
+        reason = reason.when(~_passes(pred), F.lit(name))
+    return _count_outcomes(d, reason)
