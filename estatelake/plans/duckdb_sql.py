@@ -503,3 +503,27 @@ SELECT area_name, neighbourhood_group, sum(n) AS listing_count, count(*) AS host
 FROM (SELECT {_area('neighbourhood')} AS area_name, neighbourhood_group, host_id, count(*) AS n
       FROM silver_listings WHERE neighbourhood IS NOT NULL GROUP BY 1, 2, 3)
 GROUP BY 1, 2""")
+
+_REFRESH_TABLES = [
+    ("bronze", "listings", "SELECT * FROM listings"),
+    ("bronze", "property_sales", "SELECT * FROM property_sales"),
+    ("bronze", "weather", "SELECT * FROM weather_sheet"),
+    ("silver", "listings", CLEAN_LISTINGS_SQL),
+    ("silver", "property_sales", CLEAN_PROPERTY_SALES_SQL),
+    ("silver", "weather", CLEAN_WEATHER_SQL),
+    ("gold", "neighborhood_stats", NEIGHBORHOOD_STATS_SQL),
+    ("gold", "property_stats", PROPERTY_STATS_SQL),
+    ("gold", "weather_trends", WEATHER_TRENDS_SQL),
+    ("gold", "property_revenue", PROPERTY_REVENUE_SQL),
+    ("gold", "high_demand_neighborhoods", HIGH_DEMAND_NEIGHBORHOODS_SQL),
+    ("gold", "rental_yield", RENTAL_YIELD_BY_AREA_SQL),
+    ("gold", "seasonal_trends", SEASONAL_TRENDS_SQL),
+    ("gold", "investment_opportunities", INVESTMENT_OPPORTUNITIES_SQL),
+    ("gold", "top_properties", TOP_PROPERTIES_SQL),
+    ("gold", "top_listings", TOP_LISTINGS_SQL),
+]
+
+# One row per table a full refresh writes, with the rows that table holds.
+FULL_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for layer, name, sql in _REFRESH_TABLES)
