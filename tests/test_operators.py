@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -102,7 +101,6 @@ def test_trimmed_area_prices_on_real_rows(spark, data_dir):
         assert (r["sales_count"], r["kept_count"], r["rounds"]) == (n, kept, rounds)
         assert r["trimmed_mean"] == pytest.approx(mean, rel=1e-9)
     assert len(out) == pdf.groupby(["a", "borough_name"]).ngroups
-    assert isinstance(pdf, pd.DataFrame)
 
 
 def test_session_sizing(spark):
@@ -116,3 +114,10 @@ def test_session_sizing(spark):
     assert applied["spark.sql.shuffle.partitions"] == "40"
     for k, v in before.items():
         spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_command_line_lists_jobs():
+    from estatelake.__main__ import available_jobs
+    jobs = available_jobs()
+    assert {"property_revenue", "clean_listings", "cleaning_summary", "trimmed_area_sale_prices",
+            "latest_listing_snapshot", "sale_price_model"} <= set(jobs)
