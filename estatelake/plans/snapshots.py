@@ -15,7 +15,9 @@ KEY = "id"
 SCRAPED = "last_scraped"
 
 
-def _latest(df: DataFrame, *prefer: str) -> DataFrame:
+def latest_by_scrape(df: DataFrame, *prefer: str) -> DataFrame:
+    """One row per id: the latest scrape time, then the largest ``prefer``
+    columns (dropped from the result) on ties."""
     cols = [c for c in df.columns if c not in prefer]
     order = F.struct(F.col(SCRAPED).isNotNull(), F.col(SCRAPED), *[F.col(p) for p in prefer])
     return (df.groupBy(KEY).agg(F.max_by(F.struct(*cols), order).alias("_latest"))
@@ -25,7 +27,7 @@ def _latest(df: DataFrame, *prefer: str) -> DataFrame:
 def latest_listing_snapshot(listings: DataFrame) -> DataFrame:
     """One row per listing id: its most recently scraped row (a NULL scrape
     time loses to any value; among rows tied on the latest time one is kept)."""
-    return _latest(listings)
+    return latest_by_scrape(listings)
 
 
 def upsert_listing_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -38,4 +40,4 @@ def upsert_listing_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
     cols = stored.columns
     tagged = (stored.select(*cols).withColumn("_from_batch", F.lit(0))
               .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(1))))
-    return _latest(tagged, "_from_batch")
+    return latest_by_scrape(tagged, "_from_batch")

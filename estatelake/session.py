@@ -38,3 +38,19 @@ def tune_for_input(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
+
+
+def tune_streaming(spark: SparkSession, state_partitions: int = 200) -> dict[str, str]:
+    """Settings for the streaming jobs: the sales deduplication state holds the
+    copy key of every row ever loaded, so it lives in RocksDB (on local disk,
+    checkpointed incrementally) rather than on the JVM heap.  Set before the
+    first stream starts; ``state_partitions`` is fixed once a checkpoint exists."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(state_partitions),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -99,7 +99,8 @@ def test_listing_stream_equals_latest_snapshot(spark, data_dir, scratch_dir, lak
     for i, chunk in enumerate(_land(spark, raw, None, 3)):
         chunk.write.parquet(f"{scratch_dir}/landing/{i}")
         listing_stream.start_listing_latest(spark, f"{scratch_dir}/landing", lake, checkpoint).awaitTermination()
-    table = read_table(spark, "silver", listing_stream.SNAPSHOT_TABLE)
+    table = listing_stream.compact_listing_changes(spark, lake)
+    assert table.count() == table.select("id").distinct().count()
     whole = latest_listing_snapshot(clean_listings(raw))
     key = ["id", "last_scraped"]
     assert sorted(tuple(r) for r in table.select(*key).collect()) == sorted(
