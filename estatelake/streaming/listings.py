@@ -7,10 +7,10 @@ time, a later epoch winning ties (so an arriving row replaces the stored one
 when its scrape time is later or equal, and a late, older scrape never
 overwrites a newer one).
 
-A batch therefore writes only its own rows, never the whole table.  A batch
-replayed after a restart overwrites its own epoch folder with the same rows,
-and the file-source checkpoint makes sure no landed file is skipped or read
-twice.  :func:`compact_listing_changes` folds the log into the stored
+A batch therefore writes only its own rows, never the whole table, and never
+deletes anything.  A batch replayed after a restart appends the same rows to
+its epoch again, which the merge ignores (it keeps one row per id), and the
+file-source checkpoint makes sure no landed file is skipped or read twice.  :func:`compact_listing_changes` folds the log into the stored
 ``silver.listing_snapshot`` table whenever readers want it materialised.
 """
 
@@ -43,7 +43,7 @@ def changes_path(lake: Lakehouse) -> str:
 def write_batch(batch_raw: DataFrame, epoch: int, lake: Lakehouse) -> None:
     """Append one batch's latest cleaned row per id to the change log."""
     latest = latest_listing_snapshot(clean_listings(batch_raw))
-    latest.write.mode("overwrite").parquet(f"{changes_path(lake)}/{EPOCH}={epoch}")
+    latest.write.mode("append").parquet(f"{changes_path(lake)}/{EPOCH}={epoch}")
 
 
 def current_listings(spark: SparkSession, lake: Lakehouse) -> DataFrame:
