@@ -10,7 +10,8 @@ overwrites a newer one).
 A batch therefore writes only its own rows, never the whole table, and never
 deletes anything.  A batch replayed after a restart appends the same rows to
 its epoch again, which the merge ignores (it keeps one row per id), and the
-file-source checkpoint makes sure no landed file is skipped or read twice.  :func:`compact_listing_changes` folds the log into the stored
+file-source checkpoint makes sure no landed file is skipped or read twice.
+:func:`compact_listing_changes` folds the log into the stored
 ``silver.listing_snapshot`` table whenever readers want it materialised.
 """
 
