@@ -9,40 +9,50 @@ from estatelake.plans import reports
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sale count, total and mean price per borough."""
     return reports.monthly_sales(silver_sales(spark, source_dir))
 
 
 def yearly_borough_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sale count and mean price per borough."""
     return reports.yearly_borough_prices(silver_sales(spark, source_dir))
 
 
 def yearly_area_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean sale price per area with the change from the previous year."""
     return reports.yearly_area_prices(silver_sales(spark, source_dir))
 
 
 def building_class_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale count and mean price per borough and building class."""
     return reports.building_class_prices(silver_sales(spark, source_dir))
 
 
 def room_type_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing count, mean price and availability per borough and room type."""
     return reports.room_type_prices(silver_listings(spark, source_dir))
 
 
 def approx_sale_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate sale price quartiles per borough (1% rank error)."""
     return reports.approx_sale_price_quantiles(silver_sales(spark, source_dir))
 
 
 def approx_area_median_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median sale price per sales area."""
     return reports.approx_area_median_prices(silver_sales(spark, source_dir))
 
 
 def approx_area_median_rents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median nightly price per rental area."""
     return reports.approx_area_median_rents(silver_listings(spark, source_dir))
 
 
 def approx_distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct sold addresses per borough."""
     return reports.approx_distinct_addresses(silver_sales(spark, source_dir))
 
 
 def trimmed_area_sale_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales area, the mean sale price after iterative outlier removal."""
     return reports.trimmed_area_sale_prices(silver_sales(spark, source_dir))
