@@ -149,3 +149,17 @@ def test_schema_modes(spark, scratch_dir):
     replaced = publish(second, lake, "staging", "replaced", schema_mode="replace")
     assert replaced.columns == ["k", "s", "note"]
     assert read_table(spark, "staging", "replaced").count() == 2
+
+
+def test_ingest_twice_keeps_rows_and_schema(spark, scratch_dir):
+    from estatelake.jobs.ingest import ingest_property_sales
+    path = f"{scratch_dir}/sales"
+    os.makedirs(path)
+    with open(f"{path}/a.csv", "w") as f:
+        f.write(',BOROUGH, SALE PRICE ,SALE DATE\n1,3,500000,2017-07-19 00:00:00\n2,1, -  ,\n')
+    lake = Lakehouse(f"{scratch_dir}/lake")
+    first = sorted(tuple(r) for r in ingest_property_sales(spark, path, lake).collect())
+    again = ingest_property_sales(spark, path, lake)
+    assert again.columns == ["_c0", "BOROUGH", "SALE_PRICE", "SALE_DATE"]
+    assert sorted(tuple(r) for r in again.collect()) == first == [
+        (1, 3, "500000", "2017-07-19 00:00:00"), (2, 1, " -  ", None)]
