@@ -122,3 +122,19 @@ def test_monthly_windows_close_after_lateness(spark, data_dir, scratch_dir):
     assert emitted and set(emitted) <= set(exact)
     assert all(m < latest for _, m in emitted)
     assert all(emitted[k] <= exact[k] for k in emitted)
+
+
+def test_listing_stream_ignores_late_older_scrapes(spark, scratch_dir, lake):
+    later = T + dt.timedelta(days=2)
+    batches = [
+        [_listing(1, 100, later), _listing(2, 100, T)],
+        [_listing(1, 300, T),             # older scrape arriving late: ignored
+         _listing(2, 250, T),             # same scrape time, later batch: replaces
+         _listing(3, 90, T)],             # new id
+    ]
+    checkpoint = f"{scratch_dir}/checkpoint"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LISTINGS_SCHEMA).write.parquet(f"{scratch_dir}/landing/{i}")
+        listing_stream.start_listing_latest(spark, f"{scratch_dir}/landing", lake, checkpoint).awaitTermination()
+    current = {r["id"]: r["price"] for r in listing_stream.current_listings(spark, lake).collect()}
+    assert current == {1: 100, 2: 250, 3: 90}
