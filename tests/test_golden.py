@@ -103,3 +103,22 @@ def test_listing_scores(listings, sales):
     top = rankings.top_listings(listings, opps).collect()
     assert [r["name"] for r in top] == ["L3", "L2", "L1"]
     assert top[0]["rank"] == 1 and top[1]["rank"] == 1 and top[2]["rank"] == 2
+
+
+def test_name_in_two_boroughs_shares_one_ranking(spark):
+    # Made-up rows: one area name exists in two boroughs.
+    listings = spark.createDataFrame([
+        (1, "a", "Queens", "Hollow", "Private room", 100, 10, 100, T0),
+        (2, "b", "Bronx", "hollow ", "Private room", 100, 10, 100, T0),
+    ], LISTING_SCHEMA)
+    day = dt.date(2020, 6, 1)
+    sales = spark.createDataFrame([
+        ("1 Q ST", "Queens", "HOLLOW", "01", 500000, day), ("2 Q ST", "Queens", "HOLLOW", "01", 700000, day),
+        ("3 B ST", "Bronx", "HOLLOW", "01", 500000, day), ("4 B ST", "Bronx", "HOLLOW", "01", 520000, day),
+    ], SALES_SCHEMA)
+    opps = areas.investment_opportunities(areas.property_stats(sales), areas.neighborhood_stats(listings))
+    assert opps.count() == 2
+    ranked = {r["address"]: r["rank"] for r in rankings.ranked_properties(sales, opps, k=10).collect()}
+    assert sorted(ranked.values()) == [1, 1, 3, 3]
+    top_two = {r["address"] for r in rankings.ranked_properties(sales, opps, k=2).collect()}
+    assert len(top_two) == 2

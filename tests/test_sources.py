@@ -163,3 +163,11 @@ def test_ingest_twice_keeps_rows_and_schema(spark, scratch_dir):
     assert again.columns == ["_c0", "BOROUGH", "SALE_PRICE", "SALE_DATE"]
     assert sorted(tuple(r) for r in again.collect()) == first == [
         (1, 3, "500000", "2017-07-19 00:00:00"), (2, 1, " -  ", None)]
+
+
+def test_csv_repeated_header_gets_positions(spark, scratch_dir):
+    path = f"{scratch_dir}/repeat.csv"
+    with open(path, "w") as f:
+        f.write("location,New York,New York,New York\n2017-01-02T00:00:00,5,1,3\n")
+    df = read_csv_sanitized(spark, path, PROPERTY_SALES_SCHEMA)
+    assert df.columns == ["location", "New_York1", "New_York2", "New_York3"]
