@@ -23,6 +23,11 @@ def yearly_area_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.yearly_area_prices(silver_sales(spark, source_dir))
 
 
+def area_vs_borough_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly area price change against its borough's, flagging gaps above 20 points."""
+    return reports.area_vs_borough_price_change(silver_sales(spark, source_dir))
+
+
 def building_class_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale count and mean price per borough and building class."""
     return reports.building_class_prices(silver_sales(spark, source_dir))

@@ -527,3 +527,27 @@ _REFRESH_TABLES = [
 FULL_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
     for layer, name, sql in _REFRESH_TABLES)
+
+_YEARLY_CHANGES = f"""yearly_area AS (
+  SELECT {_area('neighborhood')} AS area_name, borough_name, CAST(year(sale_date) AS INTEGER) AS sale_year,
+         count(*) AS sales_count, avg(sale_price) AS avg_sale_price
+  FROM silver_sales WHERE sale_date IS NOT NULL AND neighborhood IS NOT NULL GROUP BY 1, 2, 3),
+yearly_borough AS (
+  SELECT borough_name, CAST(year(sale_date) AS INTEGER) AS sale_year, avg(sale_price) AS avg_sale_price
+  FROM silver_sales WHERE sale_date IS NOT NULL GROUP BY 1, 2),
+area_change AS (
+  SELECT y.area_name, y.borough_name, y.sale_year, y.sales_count,
+         (y.avg_sale_price - p.avg_sale_price) / NULLIF(p.avg_sale_price, 0) * 100 AS change_pct
+  FROM yearly_area y JOIN yearly_area p
+    ON p.area_name = y.area_name AND p.borough_name = y.borough_name AND p.sale_year = y.sale_year - 1),
+borough_change AS (
+  SELECT y.borough_name, y.sale_year,
+         (y.avg_sale_price - p.avg_sale_price) / NULLIF(p.avg_sale_price, 0) * 100 AS change_pct
+  FROM yearly_borough y JOIN yearly_borough p ON p.borough_name = y.borough_name AND p.sale_year = y.sale_year - 1)"""
+
+AREA_VS_BOROUGH_PRICE_CHANGE_SQL = _with("""
+SELECT a.area_name, a.borough_name, a.sale_year, a.sales_count, a.change_pct AS area_change_pct,
+       b.change_pct AS borough_change_pct, a.change_pct - b.change_pct AS difference_pct_points,
+       abs(a.change_pct - b.change_pct) > 20 AS diverges
+FROM area_change a JOIN borough_change b ON a.borough_name = b.borough_name AND a.sale_year = b.sale_year""",
+                                         _YEARLY_CHANGES)

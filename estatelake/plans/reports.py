@@ -50,6 +50,26 @@ def yearly_area_prices(sales: DataFrame) -> DataFrame:
             .drop("_previous"))
 
 
+def area_vs_borough_price_change(sales: DataFrame, threshold_pct_points: float = 20.0) -> DataFrame:
+    """Per area and sale year with a previous year: the area's change in mean
+    sale price beside its borough's change, their difference in percentage
+    points, and whether it exceeds ``threshold_pct_points`` either way."""
+    areas_yearly = yearly_area_prices(sales).filter(F.col("change_pct").isNotNull())
+    boroughs_yearly = yearly_borough_prices(sales)
+    prev = boroughs_yearly.select("borough_name", (F.col("sale_year") + 1).alias("sale_year"),
+                                  F.col("avg_sale_price").alias("_previous"))
+    borough_change = (boroughs_yearly.join(prev, ["borough_name", "sale_year"])
+                      .select("borough_name", "sale_year",
+                              (F.try_divide(F.col("avg_sale_price") - F.col("_previous"), F.col("_previous")) * 100)
+                              .alias("borough_change_pct")))
+    gap = F.col("change_pct") - F.col("borough_change_pct")
+    return (areas_yearly.join(borough_change, ["borough_name", "sale_year"])
+            .select("area_name", "borough_name", "sale_year", "sales_count",
+                    F.col("change_pct").alias("area_change_pct"), "borough_change_pct",
+                    gap.alias("difference_pct_points"),
+                    (F.abs(gap) > threshold_pct_points).alias("diverges")))
+
+
 def building_class_prices(sales: DataFrame) -> DataFrame:
     """Per borough and trimmed building class: count and mean sale price."""
     return (sales.groupBy("borough_name", F.trim(F.col("building_class_category")).alias("building_class_category"))

@@ -49,6 +49,7 @@ CASES = {
     "yearly_borough_prices": (reports.yearly_borough_prices, Q.YEARLY_BOROUGH_PRICES_SQL),
     "yearly_area_prices": (reports.yearly_area_prices, Q.YEARLY_AREA_PRICES_SQL),
     "building_class_prices": (reports.building_class_prices, Q.BUILDING_CLASS_PRICES_SQL),
+    "area_vs_borough_price_change": (reports.area_vs_borough_price_change, Q.AREA_VS_BOROUGH_PRICE_CHANGE_SQL),
     "room_type_prices": (reports.room_type_prices, Q.ROOM_TYPE_PRICES_SQL),
     "rejected_listings": (silver.rejected_listings, Q.REJECTED_LISTINGS_SQL),
     "rejected_sales": (silver.rejected_sales, Q.REJECTED_SALES_SQL),
