@@ -158,11 +158,17 @@ def test_ingest_twice_keeps_rows_and_schema(spark, scratch_dir):
     with open(f"{path}/a.csv", "w") as f:
         f.write(',BOROUGH, SALE PRICE ,SALE DATE\n1,3,500000,2017-07-19 00:00:00\n2,1, -  ,\n')
     lake = Lakehouse(f"{scratch_dir}/lake")
-    first = sorted(tuple(r) for r in ingest_property_sales(spark, path, lake).collect())
-    again = ingest_property_sales(spark, path, lake)
-    assert again.columns == ["_c0", "BOROUGH", "SALE_PRICE", "SALE_DATE"]
-    assert sorted(tuple(r) for r in again.collect()) == first == [
-        (1, 3, "500000", "2017-07-19 00:00:00"), (2, 1, " -  ", None)]
+    spark.sql("DROP TABLE IF EXISTS bronze.property_sales")
+    try:
+        first = sorted(tuple(r) for r in ingest_property_sales(spark, path, lake).collect())
+        again = ingest_property_sales(spark, path, lake)
+        assert again.columns == ["_c0", "BOROUGH", "SALE_PRICE", "SALE_DATE"]
+        assert sorted(tuple(r) for r in again.collect()) == first == [
+            (1, 3, "500000", "2017-07-19 00:00:00"), (2, 1, " -  ", None)]
+    finally:
+        # The catalog is shared by the whole test session; merge mode would
+        # otherwise keep this narrow schema's column order for later ingests.
+        spark.sql("DROP TABLE IF EXISTS bronze.property_sales")
 
 
 def test_csv_repeated_header_gets_positions(spark, scratch_dir):
