@@ -143,7 +143,8 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
 def _register(spark: SparkSession, table: str, path: str, file_format: str,
               stored: T.StructType | None, schema: T.StructType) -> None:
     if stored is not None and _same_schema(stored, schema):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source=file_format)
