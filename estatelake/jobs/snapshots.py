@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelake.jobs.inputs import silver_listings
 from estatelake.plans.cleaning import clean_listings
 from estatelake.plans.snapshots import latest_listing_snapshot as latest
-from estatelake.plans.snapshots import upsert_listing_snapshots
+from estatelake.plans.snapshots import review_velocity, upsert_listing_snapshots
 from estatelake.sources.tables import SILVER, Lakehouse, publish, read_table
 
 SNAPSHOT_TABLE = "listing_snapshot"
@@ -18,6 +18,11 @@ def latest_listing_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest(silver_listings(spark, source_dir))
 
 
+def listing_review_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per area: re-scraped listings and the reviews they gain per 30 days."""
+    return review_velocity(silver_listings(spark, source_dir))
+
+
 def load_listing_snapshot(raw: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the current state of the cleaned ``raw`` listings as ``silver.listing_snapshot``."""
     return publish(latest(clean_listings(raw)), lake, SILVER, SNAPSHOT_TABLE)

@@ -551,3 +551,18 @@ SELECT a.area_name, a.borough_name, a.sale_year, a.sales_count, a.change_pct AS
        abs(a.change_pct - b.change_pct) > 20 AS diverges
 FROM area_change a JOIN borough_change b ON a.borough_name = b.borough_name AND a.sale_year = b.sale_year""",
                                          _YEARLY_CHANGES)
+
+LISTING_REVIEW_VELOCITY_SQL = _with(f"""
+SELECT area_name, neighbourhood_group, count(*) AS rescraped_listings,
+       avg((last_reviews - first_reviews)
+           / ((epoch_us(last_t::TIMESTAMP) - epoch_us(first_t::TIMESTAMP)) / 86400000000.0) * 30)
+         AS reviews_per_30_days
+FROM (SELECT id, min(last_scraped) AS first_t, max(last_scraped) AS last_t,
+             arg_min(number_of_reviews, struct_pack(t := last_scraped, r := number_of_reviews)) AS first_reviews,
+             arg_max(number_of_reviews, struct_pack(t := last_scraped, r := number_of_reviews)) AS last_reviews,
+             arg_max({_area('neighbourhood')}, struct_pack(t := last_scraped, r := number_of_reviews)) AS area_name,
+             arg_max(neighbourhood_group, struct_pack(t := last_scraped, r := number_of_reviews))
+               AS neighbourhood_group
+      FROM silver_listings WHERE last_scraped IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY id)
+WHERE last_t > first_t
+GROUP BY 1, 2""")

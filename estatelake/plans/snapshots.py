@@ -41,3 +41,28 @@ def upsert_listing_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
     tagged = (stored.select(*cols).withColumn("_from_batch", F.lit(0))
               .unionByName(batch.select(*cols).withColumn("_from_batch", F.lit(1))))
     return latest_by_scrape(tagged, "_from_batch")
+
+
+def review_velocity(listings: DataFrame) -> DataFrame:
+    """Per rental area: listings scraped at two or more distinct times, and the
+    mean number of reviews they gained per 30 days between their first and
+    last scrape, a demand signal that separates active from stale supply.
+
+    Each id is reduced with partial aggregates (first and last scrape by
+    ``min_by``/``max_by`` over (scrape time, reviews), so ties are resolved the
+    same way everywhere); the area is that of the last scrape.
+    """
+    order = F.struct(F.col(SCRAPED), F.col("number_of_reviews"))
+    per_id = (listings.filter(F.col(SCRAPED).isNotNull() & F.col("neighbourhood").isNotNull())
+              .groupBy(KEY)
+              .agg(F.min(SCRAPED).alias("_first"), F.max(SCRAPED).alias("_last"),
+                   F.min_by("number_of_reviews", order).alias("_first_reviews"),
+                   F.max_by("number_of_reviews", order).alias("_last_reviews"),
+                   F.max_by(F.upper(F.trim(F.col("neighbourhood"))), order).alias("area_name"),
+                   F.max_by("neighbourhood_group", order).alias("neighbourhood_group"))
+              .filter(F.col("_last") > F.col("_first")))
+    # Difference of the zone-less scrape times, independent of the session time zone.
+    days = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")) / 86_400_000_000
+    rate = (F.col("_last_reviews") - F.col("_first_reviews")) / days * 30
+    return (per_id.groupBy("area_name", "neighbourhood_group")
+            .agg(F.count(F.lit(1)).alias("rescraped_listings"), F.avg(rate).alias("reviews_per_30_days")))
