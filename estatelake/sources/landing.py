@@ -15,5 +15,7 @@ def list_landing_files(spark: SparkSession, landing_path: str) -> DataFrame:
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .load(landing_path))
-    return (files.select("path", "length", F.col("modificationTime").alias("modification_time"))
+    # Local files are named by their plain path; other file systems keep their URI.
+    path = F.regexp_replace("path", r"^file:(//)?(?=/)", "")
+    return (files.select(path.alias("path"), "length", F.col("modificationTime").alias("modification_time"))
             .filter(F.col("length") > 0))

@@ -119,7 +119,9 @@ def test_landing_inventory(spark, scratch_dir):
     for name, body in (("a.csv", "x\n1\n"), ("deep/er/b.xlsx", "zz"), ("empty.csv", "")):
         with open(f"{scratch_dir}/{name}", "w") as f:
             f.write(body)
-    out = {r["path"].split("/")[-1]: r for r in list_landing_files(spark, scratch_dir).collect()}
+    rows = list_landing_files(spark, scratch_dir).collect()
+    assert sorted(r["path"] for r in rows) == [f"{scratch_dir}/a.csv", f"{scratch_dir}/deep/er/b.xlsx"]
+    out = {r["path"].split("/")[-1]: r for r in rows}
     assert set(out) == {"a.csv", "b.xlsx"}
     assert out["a.csv"]["length"] == 4 and out["b.xlsx"]["length"] == 2
     assert isinstance(out["a.csv"]["modification_time"], dt.datetime)
