@@ -93,6 +93,11 @@ def area_host_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return areas.area_host_concentration(silver_listings(spark, source_dir))
 
 
+def host_portfolio_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host with two or more current listings: yearly rent against area sale prices."""
+    return areas.host_portfolio_returns(silver_listings(spark, source_dir), silver_sales(spark, source_dir))
+
+
 def neighbourhood_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw spelling of each area name, per side and borough, with its row count."""
     return areas.neighbourhood_spellings(silver_listings(spark, source_dir), silver_sales(spark, source_dir))

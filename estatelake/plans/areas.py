@@ -165,3 +165,32 @@ def area_host_concentration(listings: DataFrame) -> DataFrame:
             .agg(F.sum("_n").alias("listing_count"), F.count(F.lit(1)).alias("host_count"),
                  F.max("_n").alias("top_host_listings"))
             .withColumn("top_host_share", F.col("top_host_listings") / F.col("listing_count")))
+
+
+def host_portfolio_returns(listings: DataFrame, sales: DataFrame, occupancy: float = M.YIELD_OCCUPANCY,
+                           min_listings: int = 2) -> DataFrame:
+    """Per host with at least ``min_listings`` current listings in areas with
+    sales: the listings' estimated yearly rent (nightly price x 365 x
+    occupancy), the summed mean sale price of their areas, and the portfolio
+    yield in percent, to compare operators.
+
+    A listing's current row is its latest scrape (the highest price among
+    rows scraped at the same time).  Per-id and per-host reductions are
+    partial aggregates, so a host owning a large share of all listings costs
+    one row per task.
+    """
+    order = F.struct(F.col("last_scraped").isNotNull(), F.col("last_scraped"), F.col("price"))
+    current = (listings.filter(F.col("neighbourhood").isNotNull())
+               .groupBy("id")
+               .agg(F.max_by(F.struct(F.col("host_id"), area_name(F.col("neighbourhood")).alias(AREA),
+                                      F.col("neighbourhood_group"), F.col("price")), order).alias("_c"))
+               .select("_c.*"))
+    prices = property_stats_keyed(sales).select(AREA, F.col("borough_name").alias("neighbourhood_group"),
+                                                "avg_sale_price")
+    held = current.join(prices, [AREA, "neighbourhood_group"])
+    return (held.groupBy("host_id")
+            .agg(F.count(F.lit(1)).alias("listing_count"),
+                 F.sum(F.col("price").cast("double") * M.DAYS_PER_YEAR * F.lit(occupancy)).alias("yearly_rent"),
+                 F.sum("avg_sale_price").alias("property_value"))
+            .filter(F.col("listing_count") >= min_listings)
+            .withColumn("portfolio_yield", F.try_divide(F.col("yearly_rent"), F.col("property_value")) * 100))

@@ -566,3 +566,18 @@ FROM (SELECT id, min(last_scraped) AS first_t, max(last_scraped) AS last_t,
       FROM silver_listings WHERE last_scraped IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY id)
 WHERE last_t > first_t
 GROUP BY 1, 2""")
+
+HOST_PORTFOLIO_RETURNS_SQL = _with(f"""
+SELECT host_id, count(*) AS listing_count, sum(CAST(c.price AS DOUBLE) * 365 * 0.7) AS yearly_rent,
+       sum(p.avg_sale_price) AS property_value,
+       sum(CAST(c.price AS DOUBLE) * 365 * 0.7) / NULLIF(sum(p.avg_sale_price), 0) * 100 AS portfolio_yield
+FROM (SELECT id,
+             arg_max(struct_pack(host_id := host_id, area := {_area('neighbourhood')},
+                                 neighbourhood_group := neighbourhood_group, price := price),
+                     struct_pack(known := last_scraped IS NOT NULL, t := last_scraped, p := price)) AS c
+      FROM silver_listings WHERE neighbourhood IS NOT NULL GROUP BY id) x,
+     LATERAL (SELECT x.c.host_id AS host_id, x.c.area AS area, x.c.neighbourhood_group AS neighbourhood_group,
+                     x.c.price AS price) c
+JOIN pstats p ON p.area = c.area AND p.borough_name = c.neighbourhood_group
+GROUP BY host_id
+HAVING count(*) >= 2""")

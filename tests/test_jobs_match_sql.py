@@ -37,6 +37,7 @@ CASES = {
     "neighbourhood_spellings": (gold.neighbourhood_spellings, Q.NEIGHBOURHOOD_SPELLINGS_SQL),
     "rental_pair_counts": (gold.rental_pair_counts, Q.RENTAL_PAIR_COUNTS_SQL),
     "area_host_concentration": (gold.area_host_concentration, Q.AREA_HOST_CONCENTRATION_SQL),
+    "host_portfolio_returns": (gold.host_portfolio_returns, Q.HOST_PORTFOLIO_RETURNS_SQL),
     "weather_trends": (gold.weather_trends, Q.WEATHER_TRENDS_SQL),
     "seasonal_trends": (gold.seasonal_trends, Q.SEASONAL_TRENDS_SQL),
     "peak_months": (gold.peak_months, Q.PEAK_MONTHS_SQL),
