@@ -16,6 +16,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def listing(i, **changes):
+    # A made-up valid listing; each case changes one field.
     row = dict(id=i, name=f"n{i}", host_id=1, host_name="h", neighbourhood_group="Queens",
                neighbourhood="Astoria", latitude=40.7, longitude=-73.9, room_type="Private room",
                price="100", minimum_nights=2, number_of_reviews=5, last_review=None,
@@ -25,6 +26,7 @@ def listing(i, **changes):
 
 
 def sale(i, **changes):
+    # A made-up valid sale with an invented address; each case changes one field.
     row = dict(_c0=i, borough=4, neighborhood="astoria ", building_class_category="01", tax_class_at_present="1",
                block=1, lot=1, building_class_at_present="A1", address=f"{i} MAIN ST", apartment_number=" ",
                zip_code=11100, residential_units=1, commercial_units=0, total_units=1,

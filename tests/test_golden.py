@@ -23,6 +23,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 @pytest.fixture(scope="module")
 def listings(spark):
+    # Made-up listings for the test.
     rows = [
         (1, "L1", "Manhattan", "Harlem", "Private room", 100, 10, 100, T0),
         (2, "L2", "Manhattan", " harlem", "Private room", 200, 30, 200, T0),
@@ -33,6 +34,7 @@ def listings(spark):
 
 @pytest.fixture(scope="module")
 def sales(spark):
+    # Made-up sales and addresses for the test.
     day = dt.date(2020, 6, 1)
     rows = [
         ("1 A ST", "Manhattan", "HARLEM", "01", 400000, day),

@@ -21,6 +21,7 @@ T = dt.datetime(2024, 3, 1)
 
 
 def _listing(i, price, scraped):
+    # A made-up listing row for the test.
     return (i, "n", 1, "h", "Queens", "Astoria", 40.7, -73.9, "Private room", str(price), 2, 5, None, 1.0,
             200, scraped)
 
