@@ -2,31 +2,40 @@
 
 A round removes every value farther than z population standard deviations
 from the mean of the group's kept values; rounds repeat until one removes
-nothing.  Removal only ever cuts values off the two ends of a group's sorted
-values, so the kept values are always those between the smallest and the
-largest kept value.  A group's whole state therefore fits in one small row:
-kept count, mean, standard deviation, smallest and largest kept value.
-
-Each round is one aggregate over the input (materialised once) joined with
-the state of the groups still changing.  The state table, one row per group,
-is kept in memory between rounds and checkpointed every few rounds, so plans
-stay short however many rounds run and a lost executor costs at most a few
-rounds of small recomputation.  Spark combines the aggregate map-side, so a hot group costs no more than a
-spread-out one.
+nothing.
+
+Groups of bounded size run all their rounds in one pass: Spark hands each
+group's values to one pandas batch (``applyInPandas``), so memory per task
+is bounded by the size limit and there is one job however many rounds.
+
+Groups above the limit (a hot area holding a large share of all values) run
+a distributed loop instead.  Removal only ever cuts values off the two ends
+of a group's sorted values, so the kept values are always those between the
+smallest and the largest kept value, and a group's whole state fits in one
+small row: kept count, mean, standard deviation, smallest and largest kept
+value.  Each round is one aggregate over the input (materialised once, and
+combined map-side) joined with the state of the groups still changing.  The
+state table is kept in memory between rounds and checkpointed every few
+rounds, so plans stay short however many rounds run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelake.operators.lineage import cut_lineage
 
 _V = "_value"
 # Rounds between reliable checkpoints of the per-group state.
 RELIABLE_EVERY = 4
+# Largest group trimmed in one pandas batch; bigger groups use the distributed loop.
+LOCAL_GROUP_LIMIT = 1_000_000
 
 
 def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -35,11 +44,8 @@ def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
         F.min(_V).alias("_lo"), F.max(_V).alias("_hi"))
 
 
-def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0) -> DataFrame:
-    """Per group: ``sales_count`` (all values), ``kept_count``, ``trimmed_mean``
-    (mean of the kept values) and ``rounds`` (rounds that removed a value)."""
-    keys = list(keys)
-    data = cut_lineage(df.select(*keys, F.col(value).cast("double").alias(_V)))
+def _trim_in_rounds(data: DataFrame, keys: list[str], z: float) -> DataFrame:
+    """The distributed loop over ``data`` (keys and ``_value``): one aggregate per round."""
     state = cut_lineage(_stats(data, keys)
                         .withColumn("_count", F.col("_n"))
                         .withColumn("_rounds", F.lit(0))
@@ -72,3 +78,48 @@ def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0
         previous.unpersist()
     return state.select(*keys, F.col("_count").alias("sales_count"), F.col("_n").alias("kept_count"),
                         F.col("_mean").alias("trimmed_mean"), F.col("_rounds").cast("int").alias("rounds"))
+
+
+def _trim_each_group(data: DataFrame, keys: list[str], z: float) -> DataFrame:
+    """All rounds of every group in one pass, each group's values in one pandas batch."""
+    key_fields = [f for f in data.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [
+        T.StructField("sales_count", T.LongType()), T.StructField("kept_count", T.LongType()),
+        T.StructField("trimmed_mean", T.DoubleType()), T.StructField("rounds", T.IntegerType())])
+
+    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
+        kept = pdf[_V].to_numpy(dtype="float64")
+        total, rounds = len(kept), 0
+        while True:
+            mean, sd = kept.mean(), kept.std()
+            keep = np.abs(kept - mean) <= z * sd
+            if keep.all():
+                break
+            kept, rounds = kept[keep], rounds + 1
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row.update(sales_count=[total], kept_count=[len(kept)], trimmed_mean=[float(kept.mean())],
+                   rounds=[rounds])
+        return pd.DataFrame(row)
+
+    return data.groupBy(*keys).applyInPandas(trim, schema)
+
+
+def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0,
+                  local_group_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
+    """Per group: ``sales_count`` (all values), ``kept_count``, ``trimmed_mean``
+    (mean of the kept values) and ``rounds`` (rounds that removed a value).
+
+    Groups of at most ``local_group_limit`` values run all their rounds in one
+    pass, one pandas batch per group (memory per task is bounded by the
+    limit); larger groups, such as a hot area holding a large share of all
+    sales, run the distributed loop, one Spark aggregate per round.
+    """
+    keys = list(keys)
+    data = cut_lineage(df.select(*keys, F.col(value).cast("double").alias(_V)))
+    sizes = cut_lineage(data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")))
+    small = sizes.filter(F.col("_size") <= local_group_limit).select(*keys)
+    large = sizes.filter(F.col("_size") > local_group_limit).select(*keys)
+    out = _trim_each_group(data.join(small, keys, "left_semi"), keys, z)
+    if not large.isEmpty():
+        out = out.unionByName(_trim_in_rounds(data.join(large, keys, "left_semi"), keys, z))
+    return out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.areas import area_name
-from estatelake.operators.trimming import trimmed_means
+from estatelake.operators.trimming import LOCAL_GROUP_LIMIT, trimmed_means
 
 # Relative rank accuracy of the quantile sketches: 1 / accuracy of N.
 QUANTILE_ACCURACY = 10000
@@ -116,9 +116,10 @@ def approx_distinct_addresses(sales: DataFrame, rsd: float = DISTINCT_RSD) -> Da
                  F.approx_count_distinct(area_name(F.col("address")), rsd).alias("distinct_addresses")))
 
 
-def trimmed_area_sale_prices(sales: DataFrame, z: float = 3.0) -> DataFrame:
+def trimmed_area_sale_prices(sales: DataFrame, z: float = 3.0,
+                             local_group_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
     """Per sales area: mean sale price after repeatedly removing prices more
     than z population standard deviations from the mean until none remain."""
     keyed = (sales.filter(F.col("neighborhood").isNotNull())
              .select(area_name(F.col("neighborhood")).alias("area_name"), "borough_name", "sale_price"))
-    return trimmed_means(keyed, ["area_name", "borough_name"], "sale_price", z)
+    return trimmed_means(keyed, ["area_name", "borough_name"], "sale_price", z, local_group_limit)

@@ -71,7 +71,8 @@ def _brute_trim(values, z):
         rounds += 1
 
 
-def test_trimmed_means_match_brute_force(spark):
+@pytest.mark.parametrize("limit", [1_000_000, 0, 50], ids=["per-group", "rounds", "mixed"])
+def test_trimmed_means_match_brute_force(spark, limit):
     rng = np.random.default_rng(5)
     groups = {
         "flat": [100] * 20,
@@ -81,18 +82,21 @@ def test_trimmed_means_match_brute_force(spark):
         "pair": [1, 1000],
     }
     rows = [(g, int(v)) for g, vs in groups.items() for v in vs]
-    out = {r["g"]: r for r in trimmed_means(spark.createDataFrame(rows, "g string, v int"), ["g"], "v", 3.0).collect()}
+    df = spark.createDataFrame(rows, "g string, v int")
+    out = {r["g"]: r for r in trimmed_means(df, ["g"], "v", 3.0, local_group_limit=limit).collect()}
     for g, vs in groups.items():
         n, kept, mean, rounds = _brute_trim(vs, 3.0)
         assert (out[g]["sales_count"], out[g]["kept_count"], out[g]["rounds"]) == (n, kept, rounds), g
         assert out[g]["trimmed_mean"] == pytest.approx(mean, rel=1e-9), g
 
 
-def test_trimmed_area_prices_on_real_rows(spark, data_dir):
+@pytest.mark.parametrize("limit", [1_000_000, 0], ids=["per-group", "rounds"])
+def test_trimmed_area_prices_on_real_rows(spark, data_dir, limit):
     from estatelake.jobs.inputs import silver_sales
     from estatelake.plans.reports import trimmed_area_sale_prices
     sales = silver_sales(spark, f"{data_dir}/sf0.001")
-    out = {(r["area_name"], r["borough_name"]): r for r in trimmed_area_sale_prices(sales).collect()}
+    out = {(r["area_name"], r["borough_name"]): r
+           for r in trimmed_area_sale_prices(sales, local_group_limit=limit).collect()}
     pdf = sales.filter("neighborhood IS NOT NULL").select(
         F.upper(F.trim("neighborhood")).alias("a"), "borough_name", "sale_price").toPandas()
     for (a, b), grp in pdf.groupby(["a", "borough_name"]):
