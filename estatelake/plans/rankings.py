@@ -10,7 +10,7 @@ other output columns, so the cut is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions import metrics as M
@@ -65,15 +65,25 @@ def sale_scores(sales: DataFrame, opps: DataFrame) -> DataFrame:
         F.col("price_difference_percentage")))
 
 
-def ranked_properties(sales: DataFrame, opps: DataFrame, k: int = 3) -> DataFrame:
+def _rank_groups(borough_col: str, within_borough: bool) -> list[str]:
+    """Rank within the normalised area name alone (a name in two boroughs shares
+    one ranking), or within name and borough."""
+    return ["_area", borough_col] if within_borough else ["_area"]
+
+
+def ranked_properties(sales: DataFrame, opps: DataFrame, k: int = 3,
+                      within_borough: bool = False) -> DataFrame:
     """Sold properties ranked 1..k within their area name by property score."""
-    ranked = rank_within(sale_scores(sales, opps), ["_area"], "property_score", k)
+    ranked = rank_within(sale_scores(sales, opps), _rank_groups("borough_name", within_borough),
+                         "property_score", k)
     return ranked.select(*TOP_PROPERTY_COLUMNS, "rank")
 
 
-def top_properties(sales: DataFrame, opps: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
+def top_properties(sales: DataFrame, opps: DataFrame, k: int = 3, n: int = 10,
+                   within_borough: bool = False) -> DataFrame:
     """The n best-scoring sales among the top k of each area name."""
-    ranked = rank_within(sale_scores(sales, opps), ["_area"], "property_score", k)
+    ranked = rank_within(sale_scores(sales, opps), _rank_groups("borough_name", within_borough),
+                         "property_score", k)
     return top_n(ranked.select(*TOP_PROPERTY_COLUMNS), ["property_score"], n)
 
 
@@ -106,16 +116,20 @@ def listing_scores(listings: DataFrame, opps: DataFrame) -> DataFrame:
         F.col("price_difference_percentage")))
 
 
-def ranked_listings(listings: DataFrame, opps: DataFrame, k: int = 3) -> DataFrame:
+def ranked_listings(listings: DataFrame, opps: DataFrame, k: int = 3,
+                    within_borough: bool = False) -> DataFrame:
     """Listings ranked 1..k within their area name by listing score."""
-    ranked = rank_within(listing_scores(listings, opps), ["_area"], "airbnb_score", k)
+    ranked = rank_within(listing_scores(listings, opps), _rank_groups("neighbourhood_group", within_borough),
+                         "airbnb_score", k)
     return ranked.select(*RANKED_LISTING_COLUMNS)
 
 
-def top_listings(listings: DataFrame, opps: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
+def top_listings(listings: DataFrame, opps: DataFrame, k: int = 3, n: int = 10,
+                 within_borough: bool = False) -> DataFrame:
     """The n best-scoring listings among the top k of each area name, with every
     listing and area column, the price gap, the score and the rank."""
-    ranked = rank_within(listing_scores(listings, opps), ["_area"], "airbnb_score", k)
+    ranked = rank_within(listing_scores(listings, opps), _rank_groups("neighbourhood_group", within_borough),
+                         "airbnb_score", k)
     return top_n(ranked.drop("_area"), ["airbnb_score"], n)
 
 
@@ -134,7 +148,6 @@ def peak_months(trends: DataFrame) -> DataFrame:
     The trend table has at most one row per calendar month, so numbering it
     in one window partition is bounded work.
     """
-    from pyspark.sql import Window
     order = [F.col("rental_count").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ("season", "month", "avg_rental_price", "avg_temperature")]
     w = Window.orderBy(*order)

@@ -124,3 +124,5 @@ def test_name_in_two_boroughs_shares_one_ranking(spark):
     assert sorted(ranked.values()) == [1, 1, 3, 3]
     top_two = {r["address"] for r in rankings.ranked_properties(sales, opps, k=2).collect()}
     assert len(top_two) == 2
+    per_borough = [r["rank"] for r in rankings.ranked_properties(sales, opps, k=10, within_borough=True).collect()]
+    assert sorted(per_borough) == [1, 1, 1, 1]
