@@ -45,6 +45,7 @@ def cleaned_sales_stream(spark: SparkSession, landing_path: str, as_of: dt.date
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
+    """A checkpoint folder for stream ``name`` below the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/streams/{name}"
 
 
@@ -55,10 +56,13 @@ def silver_sales_path(lake: Lakehouse) -> str:
 def start_sales_to_silver(spark: SparkSession, landing_path: str, lake: Lakehouse,
                           checkpoint: str, as_of: dt.date | str | None = None,
                           available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
-    """Append cleaned sales to the silver sales folder and register it.
+    """Append cleaned sales to the silver sales folder (register it with
+    :func:`register_silver_sales`).
 
     The file sink commits each batch in its own log, so a replayed batch is
-    never written twice and readers only see committed files.
+    never written twice and readers only see committed files.  Rows failing
+    the validity rules are dropped before deduplication, so the state holds
+    the copy keys of valid rows only.
     """
     path = silver_sales_path(lake)
     writer = (cleaned_sales_stream(spark, landing_path, as_of, file_format).writeStream
