@@ -8,7 +8,8 @@ and tend to meet again at the end of a path; others part.
 
 Nodes with few texts are compared exhaustively, but for pairs already
 connected.  Nodes with many texts first link every text to the node's most
-central one, then branch further until they are small.  All links are
+central one, then branch further, one child for each text, until they are small.
+Pairs whose minwise tokens agree too rarely are ruled out first; all links are
 confirmed on the full sets.
 """
 
@@ -29,7 +30,7 @@ from estatelake.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 TOKENS = 128  # minwise tokens per text
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
-_SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, tokens binary"
+_SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, tokens binary, brief binary"
 
 
 @dataclass(frozen=True)
@@ -76,13 +77,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keys[k, full] = np.add.reduceat(mix(flat + np.uint64(k + 1)), bounds)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-                 pa.array([t.tobytes() for t in tokens], pa.binary())],
-                ["doc_id", "n_shingles", "set_high", "set_low", "tokens"])
+                 pa.array([t.tobytes() for t in tokens], pa.binary()),
+                 pa.array([t.tobytes() for t in tokens.astype(np.uint8)], pa.binary())],
+                ["doc_id", "n_shingles", "set_high", "set_low", "tokens", "brief"])
 
 
-def _branch(settings: JoinSettings):
-    """Tasks that send texts ``levels`` further down from their ``nodes``."""
-    extra = 100 / settings.percent - 1  # chance that a node picks a second token
+def _branch(levels: int, extra: float):
+    """Tasks that send texts ``levels`` further down from their ``nodes``; a node picks one
+    token, and a second with the chance ``extra``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +94,7 @@ def _branch(settings: JoinSettings):
                 lists = part["nodes"]
                 row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 node = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                for _ in range(settings.levels):
+                for _ in range(levels):
                     draw = mix(node + np.uint64(1))
                     first = (draw % np.uint64(TOKENS)).astype(np.int64)
                     second = (first + 1 + (draw >> np.uint64(20)).astype(np.int64) % (TOKENS - 1)) % TOKENS
@@ -124,7 +126,22 @@ def _confirm(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _alike(percent: int):
+    """Tasks that drop the pairs whose tokens agree four standard deviations too rarely."""
+    share = percent / 100
+    least = TOKENS * share - 4 * (TOKENS * share * (1 - share)) ** 0.5
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, TOKENS) for c in ("brief_a", "brief_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(1) >= least))
+    return run
+
+
+def _confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    brief = unique.select("doc_id", "brief")
+    pairs = cut_lineage(pairs.join(brief.toDF("b", "brief_b"), "b").join(brief.toDF("a", "brief_a"), "a")
+                        .select("a", "b", "brief_a", "brief_b").mapInArrow(_alike(percent), "a long, b long"))
     texts = docs.select("doc_id", "text")
     both = (pairs.join(texts.toDF("b", "text_b"), "b")
             .join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b"))
@@ -148,8 +165,8 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     sketches = cut_lineage(docs.mapInArrow(_sketches, _SKETCH))
     named = sketches.where("doc_id is not null and n_shingles > 0")
     classes = named.groupBy("set_high", "set_low", "n_shingles").agg(
-        F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"))
-    unique = cut_lineage(classes.select(F.col("first_id").alias("doc_id"), "tokens"))
+        F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"), F.min("brief").alias("brief"))
+    unique = cut_lineage(classes.select(F.col("first_id").alias("doc_id"), "tokens", "brief"))
     links = _similar_links(unique, docs, settings)
     copies = (named.join(classes.select("set_high", "set_low", "n_shingles", "first_id"),
                          ["set_high", "set_low", "n_shingles"])
@@ -163,11 +180,12 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links between texts with different sets that connect all groups."""
     roots = F.array(*[F.lit(int(x)) for x in np.random.default_rng(13).integers(0, 1 << 62, settings.trees)])
-    frontier = unique.withColumn("nodes", roots)
+    frontier = unique.select("doc_id", "tokens", roots.alias("nodes"))
     stars, small = [], []
     for depth in range(settings.deeper + 1):
-        places = frontier.mapInArrow(_branch(settings), "doc_id long, node long").distinct() if depth else \
-            frontier.mapInArrow(_branch(settings), "doc_id long, node long")
+        # Texts in large nodes are alike, so with more than one child their places would multiply.
+        extra = 0.0 if depth else 100 / settings.percent - 1
+        places = frontier.mapInArrow(_branch(settings.levels, extra), "doc_id long, node long")
         sizes = places.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         shared = cut_lineage(places.join(sizes, "node"))
         crowds = shared.groupBy("doc_id").agg(F.sum("size").alias("company"))
@@ -180,10 +198,10 @@ def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -
         large = shared.where(F.col("size") > settings.small)
         if depth == settings.deeper or large.isEmpty():
             break
-        frontier = unique.join(large.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
-    links = _confirmed(_together(stars).distinct(), docs, settings.percent)
+        frontier = unique.select("doc_id", "tokens").join(large.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
+    links = _confirmed(_together(stars).distinct(), unique, docs, settings.percent)
     groups = cut_lineage(connected_components(links))
-    rest = _confirmed(_unconnected_pairs(_together(small), groups), docs, settings.percent)
+    rest = _confirmed(_unconnected_pairs(_together(small), groups), unique, docs, settings.percent)
     return links.union(rest)
 
 
