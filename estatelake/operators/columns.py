@@ -6,28 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-UNNAMED = "Unnamed_Column"
-
-
 class DuplicateColumnError(ValueError):
-    """Two header names became equal after sanitising."""
-
-
-def sanitize_name(name: str | None) -> str:
-    """Trim a header name and turn each space into '_'; a blank one is 'Unnamed_Column'."""
-    return name.strip().replace(" ", "_") if name else UNNAMED
+    """Two header names are equal once sanitised."""
 
 
 def sanitize_names(names: Sequence[str | None]) -> list[str]:
-    """Sanitise header names, refusing names that collide afterwards."""
-    clean = [sanitize_name(n) for n in names]
-    seen: dict[str, int] = {}
-    for pos, name in enumerate(clean):
-        key = name.lower()
-        if key in seen:
-            raise DuplicateColumnError(
-                f"header names {names[seen[key]]!r} and {names[pos]!r} both sanitise to {name!r}")
-        seen[key] = pos
+    """Column names for header cells: white space around a name goes, spaces inside
+    become '_', and a blank cell is named after its position, ``_c0`` first.  Names
+    that then differ at most in case are refused."""
+    clean = []
+    for position, cell in enumerate(names):
+        words = (cell or "").strip()
+        clean.append("_".join(words.split(" ")) if words else f"_c{position}")
+    repeated = [cell for cell, name in zip(names, clean) if [c.lower() for c in clean].count(name.lower()) > 1]
+    if repeated:
+        raise DuplicateColumnError(f"header cells {repeated} give equal column names")
     return clean
 
 

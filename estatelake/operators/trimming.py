@@ -4,122 +4,68 @@ A round removes every value farther than z population standard deviations
 from the mean of the group's kept values; rounds repeat until one removes
 nothing.
 
-Groups of bounded size run all their rounds in one pass: Spark hands each
-group's values to one pandas batch (``applyInPandas``), so memory per task
-is bounded by the size limit and there is one job however many rounds.
-
-Groups above the limit (a hot area holding a large share of all values) run
-a distributed loop instead.  Removal only ever cuts values off the two ends
-of a group's sorted values, so the kept values are always those between the
-smallest and the largest kept value, and a group's whole state fits in one
-small row: kept count, mean, standard deviation, smallest and largest kept
-value.  Each round is one aggregate over the input (materialised once, and
-combined map-side) joined with the state of the groups still changing.  The
-state table is kept in memory between rounds and checkpointed every few
-rounds, so plans stay short however many rounds run.
+Equal values are counted first, so rounds run over distinct values however
+many rows a group has.  Removal only cuts values off the two ends of a group's
+sorted values: the state of a group is one small row, and each round is one
+aggregate, combined map-side, joined with the states that still change.  Sums
+are exact whole numbers, so a value at exactly z deviations stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from estatelake.operators.lineage import cut_lineage
 
-_V = "_value"
 # Rounds between reliable checkpoints of the per-group state.
 RELIABLE_EVERY = 4
-# Largest group trimmed in one pandas batch; bigger groups use the distributed loop.
-LOCAL_GROUP_LIMIT = 1_000_000
-
-
-def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(_V).alias("_mean"), F.stddev_pop(_V).alias("_sd"),
-        F.min(_V).alias("_lo"), F.max(_V).alias("_hi"))
-
-
-def _trim_in_rounds(data: DataFrame, keys: list[str], z: float) -> DataFrame:
-    """The distributed loop over ``data`` (keys and ``_value``): one aggregate per round."""
-    state = cut_lineage(_stats(data, keys)
-                        .withColumn("_count", F.col("_n"))
-                        .withColumn("_rounds", F.lit(0))
-                        .withColumn("_active", F.lit(True)))
-    round_no = 0
-    changing = not state.filter("_active").isEmpty()
-    while changing:
-        round_no += 1
-        bounds = state.filter("_active").select(*keys, "_mean", "_sd", "_lo", "_hi")
-        within = (data.join(bounds, keys)
-                  .filter(F.col(_V).between(F.col("_lo"), F.col("_hi"))
-                          & (F.abs(F.col(_V) - F.col("_mean")) <= F.lit(z) * F.col("_sd")))
-                  .select(*keys, _V))
-        nxt = _stats(within, keys).select(*keys, *[F.col(c).alias(f"{c}_next")
-                                                   for c in ("_n", "_mean", "_sd", "_lo", "_hi")])
-        joined = state.join(nxt, keys, "left")
-        n_next = F.coalesce(F.col("_n_next"), F.lit(0).cast("bigint"))
-        removed = F.col("_active") & (n_next < F.col("_n"))
-        previous = state
-        state = joined.select(
-            *keys, "_count",
-            *[F.when(removed, F.col(f"{c}_next") if c != "_n" else n_next).otherwise(F.col(c)).alias(c)
-              for c in ("_n", "_mean", "_sd", "_lo", "_hi")],
-            (F.col("_rounds") + F.when(removed, 1).otherwise(0)).alias("_rounds"),
-            removed.alias("_active"))
-        # The state is one row per group: kept in memory between rounds and
-        # written to the checkpoint folder every few rounds to bound lineage.
-        state = cut_lineage(state) if round_no % RELIABLE_EVERY == 0 else state.persist()
-        changing = not state.filter("_active").isEmpty()
-        previous.unpersist()
-    return state.select(*keys, F.col("_count").alias("sales_count"), F.col("_n").alias("kept_count"),
-                        F.col("_mean").alias("trimmed_mean"), F.col("_rounds").cast("int").alias("rounds"))
+_STATE = ("_n", "_sum", "_squares", "_low", "_high")
 
 
-def _trim_each_group(data: DataFrame, keys: list[str], z: float) -> DataFrame:
-    """All rounds of every group in one pass, each group's values in one pandas batch."""
-    key_fields = [f for f in data.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [
-        T.StructField("sales_count", T.LongType()), T.StructField("kept_count", T.LongType()),
-        T.StructField("trimmed_mean", T.DoubleType()), T.StructField("rounds", T.IntegerType())])
+def _state(counted: DataFrame, keys: list[str]) -> DataFrame:
+    value, times = F.col("_value"), F.col("_times")
+    whole = lambda c: F.sum(c.cast("decimal(38,0)")).cast("decimal(38,0)")
+    return counted.groupBy(*keys).agg(
+        F.sum(times).alias("_n"), whole(value * times).alias("_sum"), whole(value * value * times).alias("_squares"),
+        F.min(value).alias("_low"), F.max(value).alias("_high"))
 
-    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
-        kept = pdf[_V].to_numpy(dtype="float64")
-        total, rounds = len(kept), 0
-        while True:
-            mean, sd = kept.mean(), kept.std()
-            keep = np.abs(kept - mean) <= z * sd
-            if keep.all():
-                break
-            kept, rounds = kept[keep], rounds + 1
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update(sales_count=[total], kept_count=[len(kept)], trimmed_mean=[float(kept.mean())],
-                   rounds=[rounds])
-        return pd.DataFrame(row)
 
-    return data.groupBy(*keys).applyInPandas(trim, schema)
+def _near(z: float) -> Column:
+    """(n v - sum)^2 <= z^2 (n squares - sum^2), which is |v - mean| <= z sd without a division."""
+    whole = lambda c: c.cast("decimal(38,0)")
+    off = whole(F.col("_value") * F.col("_n")) - F.col("_sum")
+    spread = whole(F.col("_squares") * F.col("_n")) - whole(F.col("_sum") * F.col("_sum"))
+    top, bottom = Decimal(str(z)).as_integer_ratio()
+    return whole(whole(off * off) * F.lit(bottom * bottom)) <= whole(spread * F.lit(top * top))
 
 
-def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0,
-                  local_group_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
+def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, z: float = 3.0) -> DataFrame:
     """Per group: ``sales_count`` (all values), ``kept_count``, ``trimmed_mean``
     (mean of the kept values) and ``rounds`` (rounds that removed a value).
-
-    Groups of at most ``local_group_limit`` values run all their rounds in one
-    pass, one pandas batch per group (memory per task is bounded by the
-    limit); larger groups, such as a hot area holding a large share of all
-    sales, run the distributed loop, one Spark aggregate per round.
-    """
+    ``value`` holds whole numbers; nulls are left out."""
     keys = list(keys)
-    data = cut_lineage(df.select(*keys, F.col(value).cast("double").alias(_V)))
-    sizes = cut_lineage(data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")))
-    small = sizes.filter(F.col("_size") <= local_group_limit).select(*keys)
-    large = sizes.filter(F.col("_size") > local_group_limit).select(*keys)
-    out = _trim_each_group(data.join(small, keys, "left_semi"), keys, z)
-    if not large.isEmpty():
-        out = out.unionByName(_trim_in_rounds(data.join(large, keys, "left_semi"), keys, z))
-    return out
+    counted = cut_lineage(df.where(F.col(value).isNotNull())
+                          .groupBy(*keys, F.col(value).cast("decimal(12,0)").alias("_value"))
+                          .agg(F.count(F.lit(1)).cast("decimal(12,0)").alias("_times")))
+    state = cut_lineage(_state(counted, keys).withColumns(
+        {"_count": F.col("_n"), "_rounds": F.lit(0), "_active": F.lit(True)}))
+    turn = 0
+    while not state.where("_active").isEmpty():
+        turn += 1
+        inside = (counted.join(state.where("_active").select(*keys, *_STATE), keys)
+                  .where(F.col("_value").between(F.col("_low"), F.col("_high")) & _near(z)))
+        after = _state(inside.select(*keys, "_value", "_times"), keys).withColumnsRenamed({c: f"{c}_after" for c in _STATE})
+        removed = F.coalesce(F.col("_n_after") < F.col("_n"), F.lit(False))
+        previous, joined = state, state.join(after, keys, "left")
+        state = joined.select(*keys, "_count", *[F.when(removed, F.col(f"{c}_after")).otherwise(F.col(c)).alias(c) for c in _STATE],
+                              (F.col("_rounds") + removed.cast("int")).alias("_rounds"), removed.alias("_active"))
+        state = cut_lineage(state) if turn % RELIABLE_EVERY == 0 else state.persist()
+        state.count()
+        previous.unpersist()
+    return state.select(*keys, F.col("_count").cast("long").alias("sales_count"), F.col("_n").cast("long").alias("kept_count"),
+                        (F.col("_sum").cast("double") / F.col("_n").cast("double")).alias("trimmed_mean"),
+                        F.col("_rounds").cast("int").alias("rounds"))

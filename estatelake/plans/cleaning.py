@@ -19,6 +19,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,13 +242,11 @@ class WeatherRules:
 def weather_checks(rules: WeatherRules = WeatherRules()) -> Checks:
     """Temperature rules over the raw text columns: each must read as a number,
     lie inside its open bounds, and min <= mean <= max."""
-    hi = number_from_text(F.col("new_york1"), "float")
-    lo = number_from_text(F.col("new_york2"), "float")
-    mid = number_from_text(F.col("new_york3"), "float")
-    ok = ((hi > rules.max_low) & (hi < rules.max_high)
-          & (lo > rules.min_low) & (lo < rules.min_high)
-          & (mid > rules.mean_low) & (mid < rules.mean_high)
-          & (lo <= hi) & (mid >= lo) & (mid <= hi))
+    bounds = {"new_york1": (rules.max_low, rules.max_high), "new_york2": (rules.min_low, rules.min_high),
+              "new_york3": (rules.mean_low, rules.mean_high)}
+    value = {c: number_from_text(F.col(c), "float") for c in bounds}
+    inside = [(value[c] > low) & (value[c] < high) for c, (low, high) in bounds.items()]
+    ok = reduce(and_, inside) & value["new_york3"].between(value["new_york2"], value["new_york1"])
     return [(TEMPERATURE, ok)]
 
 
@@ -259,18 +259,22 @@ def clean_weather(raw: DataFrame, skip_rows: int = DEFAULT_SKIP_ROWS,
     metadata labels, so with the default the earliest days go too; the date
     check is what removes the metadata, and ``skip_rows=0`` loses no day.
     Dates must match yyyy-MM-dd'T'HH:mm:ss.  Maximum and minimum are stored as
-    float, the mean as double, and a ``season`` is added.
+    float, the mean as double, and a ``season`` is added.  Further columns of the
+    sheet are kept as they are, after the season.
     """
     df = drop_copies(lowercase_columns(raw))
     df = skip_leading(df, "location", skip_rows)
     df = df.filter(iso_day(F.col("location")).isNotNull() & _all_pass(weather_checks(rules)))
+    others = [c for c in df.columns if c not in ("location", "new_york1", "new_york2", "new_york3")]
     out = df.select(
+        *others,
         iso_day(F.col("location")).alias("date"),
         number_from_text(F.col("new_york1"), "float").alias("maximum_temperature"),
         number_from_text(F.col("new_york2"), "float").alias("minimum_temperature"),
         number_from_text(F.col("new_york3"), "double").alias("mean_temperature"),
     )
-    return out.withColumn("season", season(F.col("date")))
+    return out.select("date", "maximum_temperature", "minimum_temperature", "mean_temperature",
+                      season(F.col("date")).alias("season"), *others)
 
 
 def tag_weather(raw: DataFrame, skip_rows: int = DEFAULT_SKIP_ROWS,

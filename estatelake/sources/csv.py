@@ -38,23 +38,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def header_names(spark: SparkSession, path: str, **options: str) -> list[str]:
-    """Column names Spark gives the header: a blank name becomes ``_c<i>`` and
-    a repeated name gets its position appended."""
-    return spark.read.options(**{**CSV_OPTIONS, **options}).csv(path).columns
+def header_cells(spark: SparkSession, path: str, **options: str) -> list[str | None]:
+    """The cells of the first file's header as written; a blank one is null."""
+    first = spark.read.options(**{**CSV_OPTIONS, **options, "header": "false"}).csv(path).first()
+    return list(first) if first else []
 
 
 def read_csv_sanitized(spark: SparkSession, path: str, types: T.StructType,
                        **options: str) -> DataFrame:
     """Read CSV files whose header names are sanitised (trimmed, spaces made
-    '_'); colliding names raise :class:`DuplicateColumnError`.  Each column
+    '_'); repeated names raise :class:`DuplicateColumnError`.  Each column
     takes the type of the ``types`` field with the same name, ignoring case,
-    and unknown columns stay text.  The parser converts the values directly."""
-    raw = header_names(spark, path, **options)
-    clean = sanitize_names(raw)
+    and unknown columns stay text.
+
+    All files must have the first one's header, and every value must fit its
+    column's type: a file with other or reordered columns or a value that doesn't
+    parse stops the read, so no value is stored under a wrong name or lost.
+    """
+    cells = header_cells(spark, path, **options)
+    clean = sanitize_names(cells)
     lookup = {f.name.lower(): f.dataType for f in types.fields}
-    schema = T.StructType([T.StructField(r, lookup.get(c.lower(), T.StringType()))
-                           for r, c in zip(raw, clean)])
-    df = (spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema)
-          .option("enforceSchema", "true").csv(path))
+    schema = T.StructType([T.StructField(cell or "", lookup.get(name.lower(), T.StringType()))
+                           for cell, name in zip(cells, clean)])
+    df = (spark.read.options(**{**CSV_OPTIONS, "mode": "FAILFAST", **options}).schema(schema)
+          .option("enforceSchema", "false").csv(path))
     return df.toDF(*clean)

@@ -23,9 +23,11 @@ Three schema modes decide what a write may do to an existing table:
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,8 +68,11 @@ def ensure_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """Read a registered layer table by name."""
-    return spark.table(Lakehouse.qualified(layer, name))
+    """Read the current version of a registered layer table by name.  Another session,
+    such as that of a stream's batches, may have replaced the version known here."""
+    table = Lakehouse.qualified(layer, name)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def _field_map(schema: T.StructType) -> dict[str, T.StructField]:
@@ -116,9 +121,10 @@ def _new_version(lake: Lakehouse, layer: str, name: str) -> str:
 
 
 def publish(df: DataFrame, lake: Lakehouse, layer: str, name: str,
-            schema_mode: str = "replace") -> DataFrame:
+            schema_mode: str = "replace", beside: dict[str, DataFrame] | None = None) -> DataFrame:
     """Overwrite the table ``layer.name`` with ``df`` under ``schema_mode`` and
-    register it; returns the table as read back by name."""
+    register it; returns the table as read back by name.  The frames in ``beside``
+    are stored with this version, see :func:`stored_beside`."""
     if schema_mode not in SCHEMA_MODES:
         raise ValueError(f"schema_mode must be one of {SCHEMA_MODES}")
     spark = df.sparkSession
@@ -131,11 +137,35 @@ def publish(df: DataFrame, lake: Lakehouse, layer: str, name: str,
     elif stored is not None and schema_mode == "merge":
         df = _merged(df, stored)
     path = _new_version(lake, layer, name)
+    for part, frame in (beside or {}).items():
+        frame.write.mode("errorifexists").parquet(f"{path}-{part}")
     df.write.format(lake.file_format).mode("errorifexists").save(path)
     _register(spark, table, path, lake.file_format, stored, df.schema)
     return spark.table(table)
 
 
+def _plain(path: str) -> str:
+    """A path without its file system's name."""
+    return "/" + re.sub(r"^[a-z0-9]+:", "", path).lstrip("/")
+
+
+def stored_beside(spark: SparkSession, lake: Lakehouse, layer: str, name: str, part: str) -> tuple[bool, DataFrame | None]:
+    """Whether the table ``layer.name`` is one of this lakehouse, and the frame stored
+    as ``part`` with its current version, if there is one."""
+    table = Lakehouse.qualified(layer, name)
+    if not spark.catalog.tableExists(table):
+        return False, None
+    path = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    if not _plain(path).startswith(_plain(lake.location(layer, name)) + "/"):
+        return False, None
+    try:
+        return True, spark.read.parquet(f"{path}-{part}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return True, None
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 

@@ -1,11 +1,9 @@
 """Property sales as a stream of landed files.
 
 The file source records in its checkpoint which files each micro-batch
-consumed, and the copy key (``_c0``) of every row seen so far is kept in the
-deduplication state, so a restart resumes exactly where the stopped run
-left off: no file is read twice and a copy arriving in a later batch is
-still dropped.  Lateness never drops a sale from silver, because the
-deduplication has no watermark.
+consumed, so a restart reads no file twice.  Copies of rows loaded earlier, by
+this stream or by the batch job that built silver, are recognised by their copy
+key (``_c0``) and left out.  Lateness never drops a sale from silver.
 
 Run with ``available_now=True`` the same job is an incremental batch: it
 loads only files landed since the last run (``append_new_sales``).
@@ -22,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake.operators.lineage import checkpoint_root
 from estatelake.plans.cleaning import clean_property_sales
 from estatelake.sources.schemas import PROPERTY_SALES_SCHEMA, SALES_COPY_KEY
-from estatelake.sources.tables import SILVER, Lakehouse, ensure_layers, publish
+from estatelake.sources.tables import SILVER, Lakehouse, publish, stored_beside
 
 # Files taken per micro-batch; bounds the work of one batch.
 MAX_FILES_PER_BATCH = 64
@@ -49,42 +47,38 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}"
 
 
-def silver_sales_path(lake: Lakehouse) -> str:
-    return f"{lake.location(SILVER, 'property_sales')}/stream"
-
-
 def start_sales_to_silver(spark: SparkSession, landing_path: str, lake: Lakehouse,
                           checkpoint: str, as_of: dt.date | str | None = None,
-                          available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
-    """Append cleaned sales to the silver sales folder (register it with
-    :func:`register_silver_sales`).
-
-    The file sink commits each batch in its own log, so a replayed batch is
-    never written twice and readers only see committed files.  Rows failing
-    the validity rules are dropped before deduplication, so the state holds
-    the copy keys of valid rows only.
+                          available_now: bool = True, file_format: str = "parquet",
+                          loaded: DataFrame | None = None) -> StreamingQuery:
+    """Add the cleaned rows of new files to ``silver.property_sales``.
+
+    Every version of the table that this job writes has the copy keys of all
+    rows loaded so far beside it.  A batch adds only rows with new keys, and the
+    table and its keys change in one step, so a batch that runs again after a
+    stop adds nothing twice.  A table built by another job has no such keys:
+    pass the raw rows it was built from as ``loaded``.
     """
-    path = silver_sales_path(lake)
-    writer = (cleaned_sales_stream(spark, landing_path, as_of, file_format).writeStream
-              .format(lake.file_format).option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    def add(batch: DataFrame, _epoch: int) -> None:
+        session = batch.sparkSession
+        stored, keys = stored_beside(session, lake, SILVER, "property_sales", "keys")
+        if keys is None and loaded is not None:
+            keys = loaded.select(*SALES_COPY_KEY).distinct()
+        if keys is None and stored:
+            raise ValueError("silver.property_sales was built by another job: pass the raw rows it holds as `loaded`")
+        fresh = batch if keys is None else batch.join(keys, list(SALES_COPY_KEY), "left_anti")
+        rows, known = clean_property_sales(fresh, as_of=as_of, copy_key=SALES_COPY_KEY), fresh.select(*SALES_COPY_KEY).distinct()
+        if stored:
+            rows = session.table(f"{SILVER}.property_sales").unionByName(rows)
+        publish(rows, lake, SILVER, "property_sales", "enforce" if stored else "replace",
+                beside={"keys": known if keys is None else keys.union(known)})
+
+    writer = (sales_stream(spark, landing_path, file_format).writeStream.foreachBatch(add)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def register_silver_sales(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Register the streamed silver sales folder as ``silver.property_sales``.
-
-    Reads through the table honour the sink's commit log, so files of a batch
-    that never committed are not visible.
-    """
-    ensure_layers(spark, (SILVER,))
-    table = f"{SILVER}.property_sales"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=silver_sales_path(lake), source=lake.file_format)
-    return spark.table(table)
-
-
 def borough_prices_stream(cleaned: DataFrame) -> DataFrame:
     """Running count and mean sale price per borough."""
     return (cleaned.groupBy("borough_name")
@@ -111,13 +105,14 @@ def start_borough_prices(spark: SparkSession, landing_path: str, lake: Lakehouse
     return writer.start()
 
 
-def monthly_windows_stream(cleaned: DataFrame, lateness: str = "90 days") -> DataFrame:
+def monthly_windows_stream(cleaned: DataFrame, lateness_days: int = 90) -> DataFrame:
     """Sales count and total per borough and calendar month of sale, in
-    event time.  A month closes once the watermark (latest month seen minus
-    ``lateness``) passes it; sales arriving later than that are not counted."""
+    event time.  A sale up to ``lateness_days`` older than the newest one seen is
+    always counted.  Months are told by their first day, up to 31 days before the
+    sale, so a month stays open that much longer."""
     months = (cleaned.filter(F.col("sale_date").isNotNull())
               .withColumn("month_start", F.date_trunc("month", F.col("sale_date").cast("timestamp")))
-              .withWatermark("month_start", lateness))
+              .withWatermark("month_start", f"{lateness_days + 31} days"))
     return (months.groupBy("borough_name", "month_start")
             .agg(F.count(F.lit(1)).alias("sales_count"),
                  F.sum(F.col("sale_price").cast("bigint")).alias("total_sale_price"))
@@ -126,10 +121,10 @@ def monthly_windows_stream(cleaned: DataFrame, lateness: str = "90 days") -> Dat
 
 
 def start_monthly_windows(spark: SparkSession, landing_path: str, output_path: str, checkpoint: str,
-                          as_of: dt.date | str | None = None, lateness: str = "90 days",
+                          as_of: dt.date | str | None = None, lateness_days: int = 90,
                           available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
     """Append each closed (borough, month) window to ``output_path``."""
-    writer = (monthly_windows_stream(cleaned_sales_stream(spark, landing_path, as_of, file_format), lateness)
+    writer = (monthly_windows_stream(cleaned_sales_stream(spark, landing_path, as_of, file_format), lateness_days)
               .writeStream.outputMode("append").format("parquet")
               .option("path", output_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -71,8 +71,7 @@ def _brute_trim(values, z):
         rounds += 1
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0, 50], ids=["per-group", "rounds", "mixed"])
-def test_trimmed_means_match_brute_force(spark, limit):
+def test_trimmed_means_match_brute_force(spark):
     rng = np.random.default_rng(5)
     groups = {
         "flat": [100] * 20,
@@ -83,20 +82,28 @@ def test_trimmed_means_match_brute_force(spark, limit):
     }
     rows = [(g, int(v)) for g, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "g string, v int")
-    out = {r["g"]: r for r in trimmed_means(df, ["g"], "v", 3.0, local_group_limit=limit).collect()}
+    out = {r["g"]: r for r in trimmed_means(df, ["g"], "v", 3.0).collect()}
     for g, vs in groups.items():
         n, kept, mean, rounds = _brute_trim(vs, 3.0)
         assert (out[g]["sales_count"], out[g]["kept_count"], out[g]["rounds"]) == (n, kept, rounds), g
         assert out[g]["trimmed_mean"] == pytest.approx(mean, rel=1e-9), g
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0], ids=["per-group", "rounds"])
-def test_trimmed_area_prices_on_real_rows(spark, data_dir, limit):
+def test_price_at_the_boundary_stays(spark):
+    """Of nine equal values and another one, the other lies exactly three deviations away."""
+    rng = np.random.default_rng(3)
+    pairs = [tuple(map(int, rng.integers(10_001, 2**31 - 1, 2))) for _ in range(400)]
+    rows = [(g, v) for g, (a, b) in enumerate(pairs) for v in [a] * 9 + [b]]
+    out = trimmed_means(spark.createDataFrame(rows, "g int, v int"), ["g"], "v").collect()
+    assert len(out) == 400 and all((r["kept_count"], r["rounds"]) == (10, 0) for r in out)
+
+
+def test_trimmed_area_prices_on_real_rows(spark, data_dir):
     from estatelake.jobs.inputs import silver_sales
     from estatelake.plans.reports import trimmed_area_sale_prices
     sales = silver_sales(spark, f"{data_dir}/sf0.001")
     out = {(r["area_name"], r["borough_name"]): r
-           for r in trimmed_area_sale_prices(sales, local_group_limit=limit).collect()}
+           for r in trimmed_area_sale_prices(sales).collect()}
     pdf = sales.filter("neighborhood IS NOT NULL").select(
         F.upper(F.trim("neighborhood")).alias("a"), "borough_name", "sale_price").toPandas()
     for (a, b), grp in pdf.groupby(["a", "borough_name"]):

@@ -12,7 +12,7 @@ from estatelake.plans.cleaning import clean_listings, clean_property_sales
 from estatelake.plans.snapshots import latest_listing_snapshot, upsert_listing_snapshots
 from estatelake.sources.raw import raw_listings, raw_sales
 from estatelake.sources.schemas import LISTINGS_SCHEMA, SALES_COPY_KEY
-from estatelake.sources.tables import Lakehouse, read_table
+from estatelake.sources.tables import Lakehouse, publish, read_table
 from estatelake.streaming import listings as listing_stream
 from estatelake.streaming import sales as sales_stream
 from tests.compare import assert_same_rows, spark_rows
@@ -72,12 +72,30 @@ def test_sales_stream_survives_restart(spark, data_dir, scratch_dir, lake):
             chunk.write.mode("append").parquet(f"{scratch_dir}/landing/run-{id(run)}-{i}")
         sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, checkpoint,
                                            as_of=AS_OF).awaitTermination()
-    silver = sales_stream.register_silver_sales(spark, lake)
+    silver = read_table(spark, "silver", "property_sales")
     expected = clean_property_sales(raw, as_of=AS_OF, copy_key=SALES_COPY_KEY)
     assert_same_rows(spark_rows(silver), spark_rows(expected.select(*silver.columns)))
     sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, checkpoint,
                                        as_of=AS_OF).awaitTermination()
-    assert sales_stream.register_silver_sales(spark, lake).count() == expected.count()
+    assert read_table(spark, "silver", "property_sales").count() == expected.count()
+
+
+def test_new_sales_join_a_table_built_in_one_go(spark, data_dir, scratch_dir, lake):
+    raw = raw_sales(spark, f"{data_dir}/odd")
+    first = raw.filter(F.pmod(F.xxhash64("_c0"), F.lit(2)) == 0)
+    rest = raw.filter(F.pmod(F.xxhash64("_c0"), F.lit(2)) == 1).unionByName(first.limit(40))
+    clean = lambda df: clean_property_sales(df, as_of=AS_OF, copy_key=SALES_COPY_KEY)
+    publish(clean(first), lake, "silver", "property_sales")
+    rest.write.parquet(f"{scratch_dir}/landing/rest")
+    run = lambda checkpoint: sales_stream.start_sales_to_silver(
+        spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/{checkpoint}", as_of=AS_OF, loaded=first).awaitTermination()
+    run("checkpoint")
+    silver = read_table(spark, "silver", "property_sales")
+    assert_same_rows(spark_rows(silver), spark_rows(clean(raw).select(*silver.columns)))
+    count = silver.count()
+    run("checkpoint")
+    run("lost-checkpoint")  # all files come again
+    assert read_table(spark, "silver", "property_sales").count() == count
 
 
 def test_borough_prices_stream(spark, data_dir, scratch_dir, lake):

@@ -173,9 +173,20 @@ def test_ingest_twice_keeps_rows_and_schema(spark, scratch_dir):
         spark.sql("DROP TABLE IF EXISTS bronze.property_sales")
 
 
-def test_csv_repeated_header_gets_positions(spark, scratch_dir):
+def test_csv_repeated_header_is_refused(spark, scratch_dir):
     path = f"{scratch_dir}/repeat.csv"
     with open(path, "w") as f:
-        f.write("location,New York,New York,New York\n2017-01-02T00:00:00,5,1,3\n")
-    df = read_csv_sanitized(spark, path, PROPERTY_SALES_SCHEMA)
-    assert df.columns == ["location", "New_York1", "New_York2", "New_York3"]
+        f.write(",SALE PRICE,SALE PRICE\n1,10,20\n")
+    with pytest.raises(DuplicateColumnError):
+        read_csv_sanitized(spark, path, PROPERTY_SALES_SCHEMA)
+
+
+@pytest.mark.parametrize("second", [",ADDRESS,SALE PRICE\n2,5 Oak St,20\n", ",SALE PRICE,ADDRESS\nx,20,5 Oak St\n"],
+                         ids=["reordered columns", "value of another type"])
+def test_csv_files_that_do_not_fit_stop_the_read(spark, scratch_dir, second):
+    for name, body in (("a", ",SALE PRICE,ADDRESS\n1,10,4 Elm St\n"), ("b", second)):
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:  # invented sales
+            f.write(body)
+    assert read_csv_sanitized(spark, f"{scratch_dir}/a.csv", PROPERTY_SALES_SCHEMA).first()["SALE_PRICE"] == "10"
+    with pytest.raises(Exception, match="header|MALFORMED"):
+        read_csv_sanitized(spark, scratch_dir, PROPERTY_SALES_SCHEMA).collect()
