@@ -25,10 +25,10 @@ from estatelake.operators.lineage import cut_lineage
 @dataclass(frozen=True)
 class NgramSettings:
     """``rows``: most labelled documents to train on.  ``features``: n-grams kept, those
-    whose ratio is the most certain.  ``least``: training texts that must hold one."""
+    that speak for a toxic text most surely (ratio times the root of the count).  ``least``: training texts that must hold one."""
     rows: int = 6_000
     sizes: tuple[int, ...] = (3, 4, 5)
-    features: int = 20_000
+    features: int = 5_000
     least: int = 5
     penalty: float = 1.0
     steps: int = 400
@@ -101,7 +101,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: NgramSettings =
     ratio = F.log(held("toxic", toxic) / held("other", n - toxic))
     chosen = (sample.select(F.explode("grams").alias("gram"), "label").groupBy("gram")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-              .where(F.col("toxic") + F.col("other") >= settings.least).select("gram", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(
+              .where(F.col("toxic") + F.col("other") >= settings.least).select("gram", ratio.alias("ratio"), (ratio * F.sqrt(
                   F.col("toxic") + F.col("other"))).alias("certain"))
               .orderBy(F.desc("certain"), "gram").limit(settings.features).collect())
     if not chosen or toxic in (0, n):
