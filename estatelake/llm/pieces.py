@@ -120,12 +120,17 @@ class Encoder:
 
 class Decoder:
     def __init__(self, pieces: Pieces):
-        self.bytes = {i: t.encode() for i, t in pieces.text.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte)}
+        known = {i: t.encode() for i, t in pieces.text.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte)}
+        self.bytes = np.full(max(known) + 2, b"", object)  # the last place stands for all other ids
+        for i, text in known.items():
+            self.bytes[i] = text
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; ids that stand for no text are left out, and bytes
         that form no character become U+FFFD."""
-        return b"".join(self.bytes.get(i, b"") for i in ids).decode("utf-8", "replace").removeprefix(" ")
+        other = len(self.bytes) - 1
+        texts = self.bytes[np.where((ids >= 0) & (ids < other), ids, other)].tolist()
+        return b"".join(texts).decode("utf-8", "replace").removeprefix(" ")
 
 
 def _extended(frame: DataFrame, name: str, kind: T.DataType, run) -> DataFrame:
@@ -161,7 +166,8 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                texts = [None if ids is None else decoder.decode(ids) for ids in part["token_ids"].to_pylist()]
+                texts = [decoder.decode(ids.values.fill_null(-1).to_numpy(zero_copy_only=False)) if ids.is_valid else None
+                         for ids in part["token_ids"]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "decoded"])
 
