@@ -21,18 +21,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = cut_lineage(links.where("high > low").distinct())
-    before = None
-    while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if seen == before or seen[0] == 0:
-            break
-        before = seen
+    while not _all_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
     stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return stars.union(centres)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to a single smaller node."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    return (ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least"))
+            .where("up > 1 or up > least").isEmpty())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(

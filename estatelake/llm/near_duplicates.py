@@ -199,10 +199,13 @@ def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -
         if depth == settings.deeper or large.isEmpty():
             break
         frontier = unique.select("doc_id", "tokens").join(large.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
-    links = _confirmed(_together(stars).distinct(), unique, docs, settings.percent)
+    # Each text meets its most frequent centre first; most other pairs are within a group then.
+    spokes = cut_lineage(_together(stars).groupBy("a", "b").agg(F.count("*").alias("meetings")))
+    nearest = spokes.groupBy("b").agg(F.max(F.struct("meetings", "a"))["a"].alias("a")).select("a", "b")
+    links = _confirmed(nearest, unique, docs, settings.percent)
     groups = cut_lineage(connected_components(links))
-    rest = _confirmed(_unconnected_pairs(_together(small), groups), unique, docs, settings.percent)
-    return links.union(rest)
+    rest = _between_groups(spokes.select("a", "b"), groups).union(_unconnected_pairs(_together(small), groups)).distinct()
+    return groups.toDF("a", "b").union(_confirmed(rest, unique, docs, settings.percent))
 
 
 def _together(parts: list[DataFrame]) -> DataFrame:
@@ -212,6 +215,12 @@ def _together(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one group yet."""
+    return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+
+
 def _unconnected_pairs(small: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share a small node and are not in one group yet."""
     member = F.struct(F.coalesce("component", "doc_id").alias("of"), F.col("doc_id").alias("id"))
