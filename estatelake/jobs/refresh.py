@@ -57,23 +57,41 @@ def full_refresh(spark: SparkSession, landing_path: str, lake: Lakehouse,
     ingest_weather_workbooks(spark, f"{root}/{layout.weather}", lake)
     written += [(BRONZE, "listings"), (BRONZE, "property_sales"), (BRONZE, "weather")]
 
-    listings = store(clean_listings(read_table(spark, BRONZE, "listings")), SILVER, "listings")
-    sales = store(clean_property_sales(read_table(spark, BRONZE, "property_sales"), as_of=settings.as_of),
-                  SILVER, "property_sales")
-    weather = store(clean_weather(read_table(spark, BRONZE, "weather"), skip_rows=settings.skip_rows),
-                    SILVER, "weather")
-
-    nstats = store(areas.neighborhood_stats(listings), GOLD, "neighborhood_stats")
-    pstats = store(areas.property_stats(sales), GOLD, "property_stats")
-    store(seasonal.weather_trends(weather), GOLD, "weather_trends")
-    store(boroughs.property_revenue(listings, sales, settings.revenue_occupancy), GOLD, "property_revenue")
-    store(rankings.high_demand_neighborhoods(nstats, settings.n), GOLD, "high_demand_neighborhoods")
-    store(areas.rental_yield_by_area(nstats, pstats, settings.yield_occupancy), GOLD, "rental_yield")
-    store(seasonal.seasonal_trends(listings, sales, weather), GOLD, "seasonal_trends")
-    opps = store(areas.investment_opportunities(pstats, nstats, settings.yield_occupancy),
-                 GOLD, "investment_opportunities")
-    store(rankings.top_properties(sales, opps, settings.k, settings.n), GOLD, "top_properties")
-    store(rankings.top_listings(listings, opps, settings.k, settings.n), GOLD, "top_listings")
+    store(clean_listings(read_table(spark, BRONZE, "listings")), SILVER, "listings")
+    store(clean_property_sales(read_table(spark, BRONZE, "property_sales"), as_of=settings.as_of),
+          SILVER, "property_sales")
+    store(clean_weather(read_table(spark, BRONZE, "weather"), skip_rows=settings.skip_rows),
+          SILVER, "weather")
 
+    written += [(GOLD, name) for name in _store_gold(spark, lake, settings)]
     counts = [(layer, name, read_table(spark, layer, name).count()) for layer, name in written]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+
+
+def refresh_gold(spark: SparkSession, lake: Lakehouse, settings: RefreshSettings = RefreshSettings()) -> DataFrame:
+    """Rebuild every gold table from the stored silver tables alone; returns (table_name, row_count)."""
+    counts = [(name, read_table(spark, GOLD, name).count()) for name in _store_gold(spark, lake, settings)]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _store_gold(spark: SparkSession, lake: Lakehouse, settings: RefreshSettings) -> list[str]:
+    """Store the gold tables in dependency order; returns their names."""
+    written: list[str] = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        written.append(name)
+        return publish(df, lake, GOLD, name)
+
+    listings, sales, weather = (read_table(spark, SILVER, name) for name in ("listings", "property_sales", "weather"))
+    nstats = store(areas.neighborhood_stats(listings), "neighborhood_stats")
+    pstats = store(areas.property_stats(sales), "property_stats")
+    store(seasonal.weather_trends(weather), "weather_trends")
+    store(boroughs.property_revenue(listings, sales, settings.revenue_occupancy), "property_revenue")
+    store(rankings.high_demand_neighborhoods(nstats, settings.n), "high_demand_neighborhoods")
+    store(areas.rental_yield_by_area(nstats, pstats, settings.yield_occupancy), "rental_yield")
+    store(seasonal.seasonal_trends(listings, sales, weather), "seasonal_trends")
+    opps = store(areas.investment_opportunities(pstats, nstats, settings.yield_occupancy),
+                 "investment_opportunities")
+    store(rankings.top_properties(sales, opps, settings.k, settings.n), "top_properties")
+    store(rankings.top_listings(listings, opps, settings.k, settings.n), "top_listings")
+    return written

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs.inputs import silver_listings, silver_sales
-from estatelake.plans import reports
+from estatelake.plans import histories, reports
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,3 +61,13 @@ def approx_distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame
 def trimmed_area_sale_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sales area, the mean sale price after iterative outlier removal."""
     return reports.trimmed_area_sale_prices(silver_sales(spark, source_dir))
+
+
+def area_supply_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per rental area and month: listings that appear, all so far, and the growth."""
+    return histories.area_supply_growth(silver_listings(spark, source_dir))
+
+
+def resale_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each resale of a property gained over the sale before it."""
+    return histories.resale_gains(silver_sales(spark, source_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs.inputs import silver_listings
+from estatelake.plans import histories
 from estatelake.plans.cleaning import clean_listings
 from estatelake.plans.snapshots import latest_listing_snapshot as latest
 from estatelake.plans.snapshots import review_velocity, upsert_listing_snapshots
-from estatelake.sources.tables import SILVER, Lakehouse, publish, read_table
+from estatelake.sources.tables import SILVER, Lakehouse, publish, read_table, session_lakehouse
 
 SNAPSHOT_TABLE = "listing_snapshot"
 
@@ -23,6 +24,12 @@ def listing_review_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_velocity(silver_listings(spark, source_dir))
 
 
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of every listing's terms; stored as ``silver.listing_history``."""
+    return publish(histories.listing_history(silver_listings(spark, source_dir)), session_lakehouse(spark),
+                   SILVER, "listing_history")
+
+
 def load_listing_snapshot(raw: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store the current state of the cleaned ``raw`` listings as ``silver.listing_snapshot``."""
     return publish(latest(clean_listings(raw)), lake, SILVER, SNAPSHOT_TABLE)

@@ -581,3 +581,37 @@ FROM (SELECT id,
 JOIN pstats p ON p.area = c.area AND p.borough_name = c.neighbourhood_group
 GROUP BY host_id
 HAVING count(*) >= 2""")
+
+AREA_SUPPLY_GROWTH_SQL = _with(f"""
+SELECT a.area_name, a.neighbourhood_group, a.month, count(*) FILTER (WHERE b.month = a.month) AS new_listings,
+       count(*) AS total_listings,
+       count(*) FILTER (WHERE b.month = a.month) / NULLIF(count(*) FILTER (WHERE b.month < a.month), 0) * 100 AS growth_pct
+FROM (SELECT DISTINCT area_name, neighbourhood_group, month FROM appeared) a
+JOIN appeared b ON b.area_name IS NOT DISTINCT FROM a.area_name
+  AND b.neighbourhood_group = a.neighbourhood_group AND b.month <= a.month
+GROUP BY 1, 2, 3""".replace("appeared", f"""(
+  SELECT {_area('neighbourhood')} AS area_name, neighbourhood_group, id,
+         CAST(date_trunc('month', min(last_scraped)) AS DATE) AS month
+  FROM silver_listings WHERE last_scraped IS NOT NULL GROUP BY 1, 2, 3)"""))
+
+LISTING_HISTORY_SQL = _with("""
+SELECT id, CAST(version AS INTEGER) AS version, t.price AS price, t.minimum_nights AS minimum_nights,
+       t.availability_365 AS availability_365, min(last_scraped) AS valid_from,
+       lead(min(last_scraped)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       lead(version) OVER (PARTITION BY id ORDER BY version) IS NULL AS is_current
+FROM (SELECT *, sum(CASE WHEN t IS NOT DISTINCT FROM earlier THEN 0 ELSE 1 END)
+                OVER (PARTITION BY id ORDER BY last_scraped) AS version
+      FROM (SELECT *, lag(t) OVER (PARTITION BY id ORDER BY last_scraped) AS earlier
+            FROM (SELECT id, last_scraped, max(struct_pack(price := price, minimum_nights := minimum_nights,
+                                                           availability_365 := availability_365)) AS t
+                  FROM silver_listings WHERE last_scraped IS NOT NULL GROUP BY 1, 2)))
+GROUP BY id, version, t""")
+
+RESALE_GAINS_SQL = _with(f"""
+SELECT s.borough_name, s.address, b.day AS bought_date, s.day AS sold_date, CAST(s.day - b.day AS INTEGER) AS days_held,
+       b.price AS bought_price, s.price AS sold_price, (s.price / b.price - 1) * 100 AS gain_pct,
+       CASE WHEN s.day - b.day >= 365 THEN (pow(s.price / b.price, 365 / (s.day - b.day)) - 1) * 100 END AS yearly_gain_pct
+FROM days s ASOF JOIN days b ON b.borough_name = s.borough_name AND b.address = s.address AND s.day > b.day
+""".replace("days s", "(days) s").replace("days b", "(days) b").replace("(days)", f"""(
+  SELECT borough_name, {_area('address')} AS address, sale_date AS day, max(sale_price) AS price
+  FROM silver_sales WHERE sale_date IS NOT NULL AND trim(address) <> '' GROUP BY 1, 2, 3)"""))

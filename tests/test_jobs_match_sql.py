@@ -57,6 +57,9 @@ CASES = {
     "rejected_weather_rows": (silver.rejected_weather_rows, Q.REJECTED_WEATHER_ROWS_SQL),
     "cleaning_summary": (silver.cleaning_summary, Q.CLEANING_SUMMARY_SQL),
     "latest_listing_snapshot": (snapshots.latest_listing_snapshot, Q.LATEST_LISTING_SNAPSHOT_SQL),
+    "listing_history": (snapshots.listing_history, Q.LISTING_HISTORY_SQL),
+    "area_supply_growth": (reports.area_supply_growth, Q.AREA_SUPPLY_GROWTH_SQL),
+    "resale_gains": (reports.resale_gains, Q.RESALE_GAINS_SQL),
     "listing_review_velocity": (snapshots.listing_review_velocity, Q.LISTING_REVIEW_VELOCITY_SQL),
 }
 
