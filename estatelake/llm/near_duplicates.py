@@ -8,7 +8,9 @@ and tend to meet again at the end of a path; others part.
 
 Nodes with few texts are compared exhaustively, but for pairs already
 connected.  Nodes with many texts first link every text to the node's most
-central one, then branch further, one child for each text, until they are small.
+central one, then branch further, one child for each text.  Texts of large nodes
+that are still in different groups then go through an exact join on their rarest
+shingles: texts on one template differ in those, similar ones share some.
 Pairs whose minwise tokens agree too rarely are ruled out first; all links are
 confirmed on the full sets.
 """
@@ -30,6 +32,7 @@ from estatelake.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 TOKENS = 128  # minwise tokens per text
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
+_BUCKETS = 1 << 18  # counters of shingles; they set the order of shingles only
 _SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, tokens binary, brief binary"
 
 
@@ -181,7 +184,7 @@ def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -
     """Links between texts with different sets that connect all groups."""
     roots = F.array(*[F.lit(int(x)) for x in np.random.default_rng(13).integers(0, 1 << 62, settings.trees)])
     frontier = unique.select("doc_id", "tokens", roots.alias("nodes"))
-    stars, small = [], []
+    stars, small, crowded = [], [], None
     for depth in range(settings.deeper + 1):
         # Texts in large nodes are alike, so with more than one child their places would multiply.
         extra = 0.0 if depth else 100 / settings.percent - 1
@@ -196,6 +199,7 @@ def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -
                      .select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
         small.append(shared.where(F.col("size") <= settings.small))
         large = shared.where(F.col("size") > settings.small)
+        crowded = crowded or large
         if depth == settings.deeper or large.isEmpty():
             break
         frontier = unique.select("doc_id", "tokens").join(large.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "doc_id")
@@ -205,7 +209,67 @@ def _similar_links(unique: DataFrame, docs: DataFrame, settings: JoinSettings) -
     links = _confirmed(nearest, unique, docs, settings.percent)
     groups = cut_lineage(connected_components(links))
     rest = _between_groups(spokes.select("a", "b"), groups).union(_unconnected_pairs(_together(small), groups)).distinct()
-    return groups.toDF("a", "b").union(_confirmed(rest, unique, docs, settings.percent))
+    links = cut_lineage(groups.toDF("a", "b").union(_confirmed(rest, unique, docs, settings.percent)))
+    apart = cut_lineage(_apart(crowded, connected_components(links)))
+    if apart.isEmpty():
+        return links
+    return links.union(_confirmed(_rare_pairs(apart, docs, settings.percent), unique, docs, settings.percent))
+
+
+def _apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and group (``of``) of the texts in large nodes that hold several groups."""
+    members = (crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("node", "doc_id", F.coalesce("component", "doc_id").alias("of")))
+    mixed = members.groupBy("node").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("node")
+    return members.join(mixed, "node").select("doc_id", "of").distinct()
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        for shingles in shingle_sets(batch["text"]):
+            np.add.at(total, shingles % np.uint64(_BUCKETS), 1)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Tasks that give each text's rarest shingles: as many as a similar text must share one
+    of, and ``few`` for those that suffice towards texts of no smaller size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                kept, few, sizes = [], [], []
+                for shingles in shingle_sets(part["text"]):
+                    n = len(shingles)
+                    order = np.lexsort((shingles, counts[shingles % np.uint64(_BUCKETS)]))
+                    kept.append(shingles[order[:n + 1 + -percent * n // 100 if n else 0]])
+                    few.append(np.arange(len(kept[-1])) < n + 1 + -2 * percent * n // (100 + percent))
+                    sizes.append(n)
+                row = np.repeat(np.arange(len(part)), [len(k) for k in kept])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(row)), part["of"].take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row]),
+                     pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(few))], ["doc_id", "of", "n", "shingle", "few"])
+    return run
+
+
+def _rare_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All pairs of texts in different groups that can be similar enough by their rarest shingles."""
+    texts = apart.join(docs, "doc_id").select("doc_id", "of", "text")
+    counted = texts.select("text").mapInArrow(_shingle_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    rare = cut_lineage(texts.mapInArrow(_rarest(counts, percent), "doc_id long, of long, n long, shingle long, few boolean"))
+    # Of two texts in different groups one is outside the shingle's largest group, so that group never meets itself.
+    shared = (rare.groupBy("shingle").agg(F.mode("of").alias("main"), F.min("of").alias("low"), F.max("of").alias("high"), F.max("few").alias("any"))
+              .where("low < high and any").select("shingle", "main"))
+    rare = cut_lineage(rare.join(shared, "shingle"))
+    one = rare.where("of != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "of", "n", "few")])
+    other = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "of", "n", "few")])
+    fits = lambda x, y: f"(few_{x} and n_{x} <= n_{y} and 100 * n_{x} >= {percent} * n_{y})"
+    return (one.join(other, "shingle").where(f"of_a != of_b and ({fits('a', 'b')} or {fits('b', 'a')})")
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
 def _together(parts: list[DataFrame]) -> DataFrame:
