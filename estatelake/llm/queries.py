@@ -14,8 +14,11 @@ from estatelake.llm.labelled import crc_share
 from estatelake.llm.line_chunks import remove_repeated_chunks
 from estatelake.llm.near_duplicates import near_duplicate_groups
 from estatelake.llm.nearest import nearest_vectors
+from estatelake.llm.personal_data import CERTAIN, find_personal_data, span_text
 from estatelake.llm.pieces import decode_texts, encode_texts
 from estatelake.llm.quality import BoostedTrees, score_quality, train_quality
+from estatelake.llm.repeats import collapse_repeats
+from estatelake.llm.source_divergence import audit_sources
 from estatelake.llm.token_counts import count_tokens
 from estatelake.llm.toxicity import score_toxicity, train_toxicity
 
@@ -112,3 +115,30 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an exact or edited copy of a benchmark item."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of every document that repeat themselves: their number, the longest one, and
+    digests of all of them and of the text with each cut to its first period."""
+    runs = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    # The longest one, of those the first, of those the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("often"))))
+    return (collapse_repeats(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), "longest.length",
+                    (-F.col("longest.often")).alias("period"),
+                    F.expr("-1000 * longest.length div longest.often").alias("exponent_milli"),
+                    F.sha2(runs, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the certain spans, all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN],
+                        F.sha2(span_text(of(*CERTAIN)), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
