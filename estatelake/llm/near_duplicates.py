@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.llm.components import connected_components
@@ -32,7 +32,7 @@ from estatelake.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 TOKENS = 128  # minwise tokens per text
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
-_BUCKETS = 1 << 18  # counters of shingles; they set the order of shingles only
+SHORT_LIST = 2_000_000  # ids, of 8 bytes each, that may go to every executor
 _SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, tokens binary, brief binary"
 
 
@@ -141,11 +141,18 @@ def _alike(percent: int):
     return run
 
 
+def _texts_of(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is not in ``some``.  A short list of ids goes to
+    the texts, so that the others are never shuffled."""
+    ids = some.select("doc_id").distinct()
+    return docs.join(F.broadcast(ids) if some.count() <= SHORT_LIST else ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, unique: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     brief = unique.select("doc_id", "brief")
     pairs = cut_lineage(pairs.join(brief.toDF("b", "brief_b"), "b").join(brief.toDF("a", "brief_a"), "a")
                         .select("a", "b", "brief_a", "brief_b").mapInArrow(_alike(percent), "a long, b long"))
-    texts = docs.select("doc_id", "text")
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = (pairs.join(texts.toDF("b", "text_b"), "b")
             .join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b"))
     return cut_lineage(both.mapInArrow(_confirm(percent), "a long, b long"))
@@ -224,51 +231,42 @@ def _apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(mixed, "node").select("doc_id", "of").distinct()
 
 
-def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_BUCKETS, np.int64)
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shingles in shingle_sets(batch["text"]):
-            np.add.at(total, shingles % np.uint64(_BUCKETS), 1)
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
-
-
-def _rarest(counts: np.ndarray, percent: int):
-    """Tasks that give each text's rarest shingles: as many as a similar text must share one
-    of, and ``few`` for those that suffice towards texts of no smaller size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                kept, few, sizes = [], [], []
-                for shingles in shingle_sets(part["text"]):
-                    n = len(shingles)
-                    order = np.lexsort((shingles, counts[shingles % np.uint64(_BUCKETS)]))
-                    kept.append(shingles[order[:n + 1 + -percent * n // 100 if n else 0]])
-                    few.append(np.arange(len(kept[-1])) < n + 1 + -2 * percent * n // (100 + percent))
-                    sizes.append(n)
-                row = np.repeat(np.arange(len(part)), [len(k) for k in kept])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(row)), part["of"].take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row]),
-                     pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(few))], ["doc_id", "of", "n", "shingle", "few"])
-    return run
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            sets = list(shingle_sets(part["text"]))
+            sizes = np.array([len(s) for s in sets], np.int64)
+            row = np.repeat(np.arange(len(part)), sizes)
+            own = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)  # tells texts of one id apart
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(pa.array(row)), pa.array(own[row]), part["of"].take(pa.array(row)), pa.array(sizes[row]),
+                 pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "own", "of", "n", "shingle"])
 
 
 def _rare_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """All pairs of texts in different groups that can be similar enough by their rarest shingles."""
-    texts = apart.join(docs, "doc_id").select("doc_id", "of", "text")
-    counted = texts.select("text").mapInArrow(_shingle_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_BUCKETS, np.int64)
-    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    rare = cut_lineage(texts.mapInArrow(_rarest(counts, percent), "doc_id long, of long, n long, shingle long, few boolean"))
+    """All pairs of texts in different groups that can be similar enough by their rarest shingles.
+
+    With all shingles in one order, the rarest first, two sets share at most what
+    follows their first common shingle in either.  Only shingles that leave enough
+    behind them in both sets make a pair; those of a template stand too late for it.
+    """
+    texts = _texts_of(docs, apart).join(apart, "doc_id").select("doc_id", "of", "text")
+    rows = cut_lineage(texts.mapInArrow(_shingle_rows, "doc_id long, own long, of long, n long, shingle long"))
+    often = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    text = Window.partitionBy("doc_id", "own")
+    # Shingles that no other text has come first and need no place of their own.
+    left = F.count("*").over(text) - F.row_number().over(text.orderBy("times", "shingle")) + 1
+    rare = cut_lineage(rows.join(often, "shingle").withColumn("left", left).where(f"100 * left >= {percent} * n"))
+    groups = rare.groupBy("shingle", "of").agg(F.count("*").alias("members"), F.min("n").alias("least"))
     # Of two texts in different groups one is outside the shingle's largest group, so that group never meets itself.
-    shared = (rare.groupBy("shingle").agg(F.mode("of").alias("main"), F.min("of").alias("low"), F.max("of").alias("high"), F.max("few").alias("any"))
-              .where("low < high and any").select("shingle", "main"))
-    rare = cut_lineage(rare.join(shared, "shingle"))
-    one = rare.where("of != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "of", "n", "few")])
-    other = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "of", "n", "few")])
-    fits = lambda x, y: f"(few_{x} and n_{x} <= n_{y} and 100 * n_{x} >= {percent} * n_{y})"
-    return (one.join(other, "shingle").where(f"of_a != of_b and ({fits('a', 'b')} or {fits('b', 'a')})")
+    shared = (groups.groupBy("shingle").agg(F.max_by("of", F.struct("members", "of")).alias("main"), F.min("least").alias("least"), F.count("*").alias("groups"))
+              .where("groups > 1").drop("groups"))
+    fits = lambda n, left, other: f"{percent} * ({n} + {other}) <= {100 + percent} * {left}"
+    rare = cut_lineage(rare.join(shared, "shingle").where(fits("n", "left", "least")))
+    one = rare.where("of != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "of", "n", "left")])
+    other = rare.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "of", "n", "left")])
+    return (one.join(other, "shingle").where(f"of_a != of_b and {fits('n_a', 'left_a', 'n_b')} and {fits('n_b', 'left_b', 'n_a')}")
             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
