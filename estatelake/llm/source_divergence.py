@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 # A task hands on its counts, or the terms it keeps, when it holds this many.
 HELD_TERMS = 1_000_000
 # Shares (of a term in a source) that one task computes at once.
-BLOCK_SHARES = 4_000_000
+BLOCK_SHARES = 250_000
 
 # Terms are runs of letters: of ASCII only those, with A-Z as a-z; all other characters count as letters.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
