@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs.inputs import silver_listings, silver_sales
-from estatelake.plans import histories, reports
+from estatelake.plans import comparables, histories, reports
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,3 +71,18 @@ def area_supply_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 def resale_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each resale of a property gained over the sale before it."""
     return histories.resale_gains(silver_sales(spark, source_dir))
+
+
+def comparable_sale_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale beside the value that comparable sales of the year before give it."""
+    return comparables.comparable_sale_values(silver_sales(spark, source_dir))
+
+
+def nearest_comparable_rents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listing's price beside the mean of its ten nearest of the same room type."""
+    return comparables.nearest_comparable_rents(silver_listings(spark, source_dir))
+
+
+def mix_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price index per borough, adjusted for what was sold."""
+    return comparables.mix_adjusted_price_index(silver_sales(spark, source_dir))

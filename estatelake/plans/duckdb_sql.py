@@ -615,3 +615,18 @@ FROM days s ASOF JOIN days b ON b.borough_name = s.borough_name AND b.address =
 """.replace("days s", "(days) s").replace("days b", "(days) b").replace("(days)", f"""(
   SELECT borough_name, {_area('address')} AS address, sale_date AS day, max(sale_price) AS price
   FROM silver_sales WHERE sale_date IS NOT NULL AND trim(address) <> '' GROUP BY 1, 2, 3)"""))
+
+COMPARABLE_SALE_VALUES_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS row_id, address, {_area('neighborhood')} AS area_name, borough_name,
+             {_area('building_class_category')} AS category, sale_date, sale_price, gross_square_feet
+           FROM ({SILVER_SALES_SQL}) WHERE sale_date IS NOT NULL AND neighborhood IS NOT NULL),
+v AS (SELECT a.row_id, count(*) AS n, CAST(sum(b.sale_price) AS DOUBLE) / sum(b.gross_square_feet) AS per_foot
+      FROM s a JOIN s b ON a.borough_name = b.borough_name AND a.area_name = b.area_name
+        AND a.category IS NOT DISTINCT FROM b.category
+        AND b.sale_date < a.sale_date AND date_diff('day', b.sale_date, a.sale_date) <= 365
+      GROUP BY a.row_id)
+SELECT address, area_name, borough_name, category, sale_date, sale_price, coalesce(n, 0) AS comparable_count,
+  gross_square_feet * per_foot AS estimated_value,
+  (sale_price - gross_square_feet * per_foot) / (gross_square_feet * per_foot) * 100 AS value_gap_pct
+FROM s LEFT JOIN v ON s.row_id = v.row_id
+"""

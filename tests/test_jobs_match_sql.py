@@ -60,6 +60,7 @@ CASES = {
     "listing_history": (snapshots.listing_history, Q.LISTING_HISTORY_SQL),
     "area_supply_growth": (reports.area_supply_growth, Q.AREA_SUPPLY_GROWTH_SQL),
     "resale_gains": (reports.resale_gains, Q.RESALE_GAINS_SQL),
+    "comparable_sale_values": (reports.comparable_sale_values, Q.COMPARABLE_SALE_VALUES_SQL),
     "listing_review_velocity": (snapshots.listing_review_velocity, Q.LISTING_REVIEW_VELOCITY_SQL),
 }
 
