@@ -14,6 +14,7 @@ from estatelake.plans.cleaning import (listing_outcome_counts, rejected, sales_o
 from estatelake.sources.raw import LISTINGS, PROPERTY_SALES, WEATHER_SHEET, raw_listings, raw_sales, raw_weather
 from estatelake.sources.schemas import SALES_COPY_KEY
 from estatelake.sources.tables import SILVER, Lakehouse, publish, read_table, session_lakehouse, stored_beside
+from estatelake.streaming.sales import LOADED_ROWS, loaded_row_keys
 
 QUARANTINE = "quarantine"
 
@@ -46,12 +47,12 @@ def restate_sales_year(corrected: DataFrame, lake: Lakehouse, year: int, as_of:
     """
     spark = corrected.sparkSession
     in_year = F.coalesce(F.year("sale_date") == year, F.lit(False))
-    fresh = cleaning.clean_property_sales(corrected, as_of=as_of, copy_key=SALES_COPY_KEY)
+    fresh = cleaning.clean_property_sales(corrected, as_of=as_of)
     if not fresh.where(~in_year).isEmpty():
         raise ValueError(f"the corrected file holds sales that are not of {year}")
     others = read_table(spark, SILVER, "property_sales").where(~in_year)
-    _, keys = stored_beside(spark, lake, SILVER, "property_sales", "keys")
-    beside = {} if keys is None else {"keys": keys.union(corrected.select(*SALES_COPY_KEY)).distinct()}
+    _, keys = stored_beside(spark, lake, SILVER, "property_sales", LOADED_ROWS)
+    beside = {} if keys is None else {LOADED_ROWS: keys.union(loaded_row_keys(corrected)).distinct()}
     return publish(others.unionByName(fresh), lake, SILVER, "property_sales", "enforce", beside)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+
 class DuplicateColumnError(ValueError):
     """Two header names are equal once sanitised."""
 
@@ -17,7 +18,7 @@ def sanitize_names(names: Sequence[str | None]) -> list[str]:
     clean = []
     for position, cell in enumerate(names):
         words = (cell or "").strip()
-        clean.append("_".join(words.split(" ")) if words else f"_c{position}")
+        clean.append(words.replace(" ", "_") if words else f"_c{position}")
     repeated = [cell for cell, name in zip(names, clean) if [c.lower() for c in clean].count(name.lower()) > 1]
     if repeated:
         raise DuplicateColumnError(f"header cells {repeated} give equal column names")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_TOKEN = "_row_token"
+ROW_KEYS = ("_row_key_a", "_row_key_b")
 
 
 def drop_copies(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
@@ -25,6 +26,14 @@ def drop_copies(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFra
     return df.dropDuplicates(list(copy_key)) if copy_key else df.dropDuplicates()
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Add :data:`ROW_KEYS`, two hashes of each row's values in every column.  Rows with equal
+    keys are copies; the keys are short enough to keep for all rows ever loaded."""
+    # Hashing skips NULLs, so where they stand is hashed as well.
+    values = [F.array(*[F.col(c).isNull() for c in df.columns]), *df.columns]
+    return df.select("*", F.xxhash64(*values).alias(ROW_KEYS[0]), F.xxhash64(F.lit(1), *values).alias(ROW_KEYS[1]))
+
+
 def mark_surviving_copy(df: DataFrame, copy_key: Sequence[str] | None = None,
                         flag: str = "_survivor") -> DataFrame:
     """Add a boolean ``flag``: true on exactly one row of each group of copies.

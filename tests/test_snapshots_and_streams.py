@@ -98,6 +98,22 @@ def test_new_sales_join_a_table_built_in_one_go(spark, data_dir, scratch_dir, la
     assert read_table(spark, "silver", "property_sales").count() == count
 
 
+def test_files_that_number_their_rows_alike_are_loaded_in_full(spark, data_dir, scratch_dir, lake):
+    raw = raw_sales(spark, f"{data_dir}/sf0.001").dropDuplicates(["_c0"]).orderBy("_c0")
+    first, second = raw.limit(600), raw.offset(600)
+    second = second.withColumn("_c0", F.col("_c0") - second.agg(F.min("_c0")).first()[0])
+    second.write.parquet(f"{scratch_dir}/landing/0")
+    first.write.parquet(f"{scratch_dir}/landing/1")  # both in one batch
+    whole = clean_property_sales(raw, as_of=AS_OF)
+    sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/a", as_of=AS_OF).awaitTermination()
+    assert read_table(spark, "silver", "property_sales").count() == whole.count()
+    first.write.parquet(f"{scratch_dir}/landing/2")  # a file landed again adds nothing
+    sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/a", as_of=AS_OF).awaitTermination()
+    assert_same_rows(spark_rows(read_table(spark, "silver", "property_sales")), spark_rows(whole))
+    sales_stream.start_borough_prices(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/b", as_of=AS_OF).awaitTermination()
+    assert sum(r["sales_count"] for r in read_table(spark, "gold", "borough_prices_live").collect()) == whole.count()
+
+
 def test_borough_prices_stream(spark, data_dir, scratch_dir, lake):
     raw = raw_sales(spark, f"{data_dir}/sf0.001")
     checkpoint = f"{scratch_dir}/checkpoint"
