@@ -26,6 +26,7 @@ IDENTIFIER = (r"""(?i:\b(?:user(?:name|_?id)?|login|account|client_?id|access_?k
 ENDPOINT = r"""(?i:\b[a-z][a-z0-9+.-]{1,20}://[a-z0-9._-]+|\b(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[a-z0-9._-]{3,})"""
 LONG_VALUE, WEAK_VALUE, LONG_ACCESS = 12, 6, 18
 SCOPE = 300  # characters
+BLOCK_MATCHES = 64
 KINDS = ("assign", "access", "hex", "linked")
 
 
@@ -37,15 +38,27 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
                         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
                         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("part"))
     span = "struct<from:int,to:int,part:int>"
+    moved = lambda s, by: F.struct((s["from"] + by).alias("from"), (s["to"] + by).alias("to"), s["part"].alias("part"))
+
+    def walk(block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found")),
+            lambda s, x: F.struct(
+                (s["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
+                F.when(x["size"].isNull(), s["found"]).otherwise(F.concat(s["found"], F.array(F.struct(
+                    (s["at"] + x["gap"]).alias("from"), (s["at"] + x["gap"] + x["size"]).alias("to"),
+                    x["part"].alias("part"))))).alias("found")))
+
+    # Adding to an array copies it, so positions are summed within short blocks first.
+    once = lambda value, then: F.transform(F.array(value), then)[0]
+    blocks = once(both, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK_MATCHES).cast("int")),
+        lambda b: walk(F.slice(all_, b * BLOCK_MATCHES + 1, BLOCK_MATCHES))))
+    starts = lambda walked: F.aggregate(walked, F.array(F.lit(0)), lambda s, w: F.concat(s, F.array(F.element_at(s, -1) + w["at"])))
+    found = once(blocks, lambda walked: F.flatten(F.zip_with(
+        walked, F.slice(starts(walked), 1, F.size(walked)), lambda w, by: F.transform(w["found"], lambda s: moved(s, by)))))
     none = F.lit(None).cast(f"array<{span}>")
-    walked = F.aggregate(
-        both, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found")),
-        lambda s, x: F.struct(
-            (s["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-            F.when(x["size"].isNull(), s["found"]).otherwise(F.concat(s["found"], F.array(F.struct(
-                (s["at"] + x["gap"]).alias("from"), (s["at"] + x["gap"] + x["size"]).alias("to"),
-                x["part"].alias("part"))))).alias("found")))["found"]
-    return F.coalesce(F.when(text.rlike(pattern), walked).otherwise(none), F.array().cast(f"array<{span}>"))
+    return F.coalesce(F.when(text.rlike(pattern), found).otherwise(none), F.array().cast(f"array<{span}>"))
 
 
 def _parts(docs: DataFrame) -> DataFrame:
@@ -90,7 +103,8 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     that repeat an id keep their own finds; a null id is an id of its own.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text, F.length(text)).alias("text_key"))
+    # A struct with a null id equals another one, a null id equals none.
+    docs = docs.select(F.struct("doc_id").alias("doc_id"), text.alias("text"), F.xxhash64(text, F.length(text)).alias("text_key"))
     span = "array<struct<from:int,to:int>>"
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["from"].alias("from"), s["to"].alias("to"))).cast(span)
     strong = docs.select(
@@ -99,8 +113,8 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         plain(F.filter(match_spans(F.col("text"), ACCESS), lambda s: s["part"] >= LONG_ACCESS)).alias("access"),
         plain(match_spans(F.col("text"), HEX)).alias("hex"))
     linked = linked_secrets(docs, scope).select(F.col("doc_id").alias("linked_id"), F.col("text_key").alias("linked_key"), "linked")
-    return (strong.join(linked, (F.col("text_key") == F.col("linked_key")) & F.col("doc_id").eqNullSafe(F.col("linked_id")), "left")
-            .select("doc_id", "assign", "access", "hex", F.coalesce("linked", F.array().cast(span)).alias("linked")))
+    return (strong.join(linked, (F.col("text_key") == F.col("linked_key")) & (F.col("doc_id") == F.col("linked_id")), "left")
+            .select("doc_id.doc_id", "assign", "access", "hex", F.coalesce("linked", F.array().cast(span)).alias("linked")))
 
 
 def span_list(*kinds: str) -> Column:
