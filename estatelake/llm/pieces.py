@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from estatelake.llm.memory import remembered
 
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 250_000  # some 200 bytes each
 _MARK = "▁"  # how vocabulary files write a space
 
 
