@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.llm.components import connected_components
@@ -32,6 +32,7 @@ from estatelake.operators.lineage import cut_lineage
 SHINGLE_WORDS = 5
 TOKENS = 128  # minwise tokens per text
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
+_COUNTERS = 1 << 20  # of shingles; they set the order of shingles only
 SHORT_LIST = 2_000_000  # ids, of 8 bytes each, that may go to every executor
 _SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, tokens binary, brief binary"
 
@@ -231,17 +232,36 @@ def _apart(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(mixed, "node").select("doc_id", "of").distinct()
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(_COUNTERS, np.int64)
     for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            sets = list(shingle_sets(part["text"]))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            row = np.repeat(np.arange(len(part)), sizes)
-            own = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)  # tells texts of one id apart
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(row)), pa.array(own[row]), part["of"].take(pa.array(row)), pa.array(sizes[row]),
-                 pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "own", "of", "n", "shingle"])
+        for shingles in shingle_sets(batch["text"]):
+            np.add.at(total, shingles % np.uint64(_COUNTERS), 1)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Tasks that give each text's rarest shingles, of which a similar text must share one, with
+    how many of its shingles are ``left`` from there on.  Shingles that no other text has are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                kept, left, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+                for shingles in shingle_sets(part["text"]):
+                    n = len(shingles)
+                    often = counts[shingles % np.uint64(_COUNTERS)]
+                    order = np.lexsort((shingles, often))[:n + 1 + -percent * n // 100 if n else 0]
+                    some = np.flatnonzero(often[order] > 1)
+                    kept.append(shingles[order[some]])
+                    left.append(n - some)
+                    sizes.append(n)
+                row = pa.array(np.repeat(np.arange(len(part)), [len(k) for k in kept[1:]]))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(row), part["of"].take(row), pa.array(sizes, pa.int64()).take(row),
+                     pa.array(np.concatenate(left)), pa.array(np.concatenate(kept).view(np.int64))], ["doc_id", "of", "n", "left", "shingle"])
+    return run
 
 
 def _rare_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -250,14 +270,13 @@ def _rare_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     With all shingles in one order, the rarest first, two sets share at most what
     follows their first common shingle in either.  Only shingles that leave enough
     behind them in both sets make a pair; those of a template stand too late for it.
+    Shingles may share a counter, which changes the order but loses no pair.
     """
     texts = _texts_of(docs, apart).join(apart, "doc_id").select("doc_id", "of", "text")
-    rows = cut_lineage(texts.mapInArrow(_shingle_rows, "doc_id long, own long, of long, n long, shingle long"))
-    often = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    text = Window.partitionBy("doc_id", "own")
-    # Shingles that no other text has come first and need no place of their own.
-    left = F.count("*").over(text) - F.row_number().over(text.orderBy("times", "shingle")) + 1
-    rare = cut_lineage(rows.join(often, "shingle").withColumn("left", left).where(f"100 * left >= {percent} * n"))
+    counted = texts.select("text").mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = cut_lineage(texts.mapInArrow(_rarest(counts, percent), "doc_id long, of long, n long, left long, shingle long"))
     groups = rare.groupBy("shingle", "of").agg(F.count("*").alias("members"), F.min("n").alias("least"))
     # Of two texts in different groups one is outside the shingle's largest group, so that group never meets itself.
     shared = (groups.groupBy("shingle").agg(F.max_by("of", F.struct("members", "of")).alias("main"), F.min("least").alias("least"), F.count("*").alias("groups"))
