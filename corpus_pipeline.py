@@ -7,7 +7,6 @@ stage reads it.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import gc
 import os
 from uuid import uuid4
 
@@ -72,7 +71,4 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{store}/{number}")
         docs = spark.read.parquet(f"{store}/{number}")
-        # Spark deletes the files of a stage's shuffles once garbage collection finds them unused, which may take long.
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
     return docs
