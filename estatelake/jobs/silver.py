@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from estatelake.plans.cleaning import (listing_outcome_counts, rejected, sales_o
                                        tag_sales, tag_weather, weather_outcome_counts)
 from estatelake.sources.raw import LISTINGS, PROPERTY_SALES, WEATHER_SHEET, raw_listings, raw_sales, raw_weather
 from estatelake.sources.schemas import SALES_COPY_KEY
-from estatelake.sources.tables import SILVER, Lakehouse, publish, read_table, session_lakehouse, stored_beside
-from estatelake.streaming.sales import LOADED_ROWS, loaded_row_keys
+from estatelake.sources.tables import SILVER, Lakehouse, publish, session_lakehouse
 
 QUARANTINE = "quarantine"
 
@@ -39,23 +36,6 @@ def store_weather(raw: DataFrame, lake: Lakehouse, skip_rows: int = cleaning.DEF
     return publish(cleaning.clean_weather(raw, skip_rows), lake, SILVER, "weather")
 
 
-def restate_sales_year(corrected: DataFrame, lake: Lakehouse, year: int, as_of: dt.date | None = None) -> DataFrame:
-    """Put the cleaned rows of ``corrected`` (raw sales) in place of all stored sales of ``year``.
-
-    Other years and sales without a date stay.  The table changes in one step, and a
-    file with cleaned rows of another date is refused, so running again changes nothing.
-    """
-    spark = corrected.sparkSession
-    in_year = F.coalesce(F.year("sale_date") == year, F.lit(False))
-    fresh = cleaning.clean_property_sales(corrected, as_of=as_of)
-    if not fresh.where(~in_year).isEmpty():
-        raise ValueError(f"the corrected file holds sales that are not of {year}")
-    others = read_table(spark, SILVER, "property_sales").where(~in_year)
-    _, keys = stored_beside(spark, lake, SILVER, "property_sales", LOADED_ROWS)
-    beside = {} if keys is None else {LOADED_ROWS: keys.union(loaded_row_keys(corrected)).distinct()}
-    return publish(others.unionByName(fresh), lake, SILVER, "property_sales", "enforce", beside)
-
-
 def tagged_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return tag_listings(raw_listings(spark, source_dir))
 

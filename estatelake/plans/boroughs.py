@@ -30,9 +30,12 @@ def borough_revenue(listings: DataFrame, occupancy: float = M.REVENUE_OCCUPANCY)
 def property_revenue(listings: DataFrame, sales: DataFrame,
                      occupancy: float = M.REVENUE_OCCUPANCY) -> DataFrame:
     """Return on investment per borough present on both sides."""
-    rev = borough_revenue(listings, occupancy)
-    prices = borough_sale_prices(sales)
-    return (rev.join(prices, "borough_name", "inner")
+    return return_on_prices(borough_revenue(listings, occupancy), borough_sale_prices(sales))
+
+
+def return_on_prices(revenue: DataFrame, prices: DataFrame) -> DataFrame:
+    """Return on investment from each borough's revenue and mean sale price."""
+    return (revenue.join(prices, "borough_name", "inner")
             .select("borough_name", "avg_property_price", "estimated_annual_revenue",
                     M.roi(F.col("estimated_annual_revenue"), F.col("avg_property_price")).alias("roi")))
 

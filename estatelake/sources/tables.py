@@ -27,7 +27,6 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,16 +114,16 @@ def _merged(df: DataFrame, stored: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _new_version(lake: Lakehouse, layer: str, name: str) -> str:
+def new_version(lake: Lakehouse, layer: str, name: str) -> str:
+    """A fresh folder for the next files of a table."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{lake.location(layer, name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, lake: Lakehouse, layer: str, name: str,
-            schema_mode: str = "replace", beside: dict[str, DataFrame] | None = None) -> DataFrame:
+            schema_mode: str = "replace") -> DataFrame:
     """Overwrite the table ``layer.name`` with ``df`` under ``schema_mode`` and
-    register it; returns the table as read back by name.  The frames in ``beside``
-    are stored with this version, see :func:`stored_beside`."""
+    register it; returns the table as read back by name."""
     if schema_mode not in SCHEMA_MODES:
         raise ValueError(f"schema_mode must be one of {SCHEMA_MODES}")
     spark = df.sparkSession
@@ -136,9 +135,7 @@ def publish(df: DataFrame, lake: Lakehouse, layer: str, name: str,
         df = _enforced(df, stored)
     elif stored is not None and schema_mode == "merge":
         df = _merged(df, stored)
-    path = _new_version(lake, layer, name)
-    for part, frame in (beside or {}).items():
-        frame.write.mode("errorifexists").parquet(f"{path}-{part}")
+    path = new_version(lake, layer, name)
     df.write.format(lake.file_format).mode("errorifexists").save(path)
     _register(spark, table, path, lake.file_format, stored, df.schema)
     return spark.table(table)
@@ -149,21 +146,13 @@ def _plain(path: str) -> str:
     return "/" + re.sub(r"^[a-z0-9]+:", "", path).lstrip("/")
 
 
-def stored_beside(spark: SparkSession, lake: Lakehouse, layer: str, name: str, part: str) -> tuple[bool, DataFrame | None]:
-    """Whether the table ``layer.name`` is one of this lakehouse, and the frame stored
-    as ``part`` with its current version, if there is one."""
+def stored_here(spark: SparkSession, lake: Lakehouse, layer: str, name: str) -> bool:
+    """Whether the catalog has a table ``layer.name`` whose files lie in this lakehouse."""
     table = Lakehouse.qualified(layer, name)
     if not spark.catalog.tableExists(table):
-        return False, None
+        return False
     path = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
-    if not _plain(path).startswith(_plain(lake.location(layer, name)) + "/"):
-        return False, None
-    try:
-        return True, spark.read.parquet(f"{path}-{part}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return True, None
+    return _plain(path).startswith(_plain(lake.location(layer, name)) + "/")
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:

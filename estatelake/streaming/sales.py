@@ -1,9 +1,8 @@
 """Property sales as a stream of landed files.
 
 The file source records in its checkpoint which files each micro-batch
-consumed, so a restart reads no file twice.  Copies of rows loaded earlier, by
-this stream or by the batch job that built silver, are recognised by hashes of
-all their columns and left out.  The row index ``_c0`` alone would not do: every
+consumed, so a restart reads no file twice.  Copies of sales stored earlier are
+recognised by hashes of all their columns and left out.  The row index ``_c0`` alone would not do: every
 file may number its rows from 0.  Lateness never drops a sale from silver.
 
 Run with ``available_now=True`` the same job is an incremental batch: it
@@ -18,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from estatelake.jobs import sales_table
 from estatelake.operators.copies import ROW_KEYS, with_row_keys
 from estatelake.operators.lineage import checkpoint_root
 from estatelake.plans.cleaning import clean_property_sales
 from estatelake.sources.schemas import PROPERTY_SALES_SCHEMA
-from estatelake.sources.tables import SILVER, Lakehouse, publish, stored_beside
+from estatelake.sources.tables import SILVER, Lakehouse, publish, stored_here
 
 # Files taken per micro-batch; bounds the work of one batch.
 MAX_FILES_PER_BATCH = 64
-# The part of silver sales that holds the keys of all rows loaded.
-LOADED_ROWS = "loaded-rows"
 
 
 def sales_stream(spark: SparkSession, landing_path: str, file_format: str = "parquet",
@@ -51,39 +49,27 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}"
 
 
-def loaded_row_keys(raw: DataFrame) -> DataFrame:
-    """The distinct keys of raw sales, as the batches of :func:`start_sales_to_silver` compare them."""
-    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PROPERTY_SALES_SCHEMA])
-    return with_row_keys(typed).select(*ROW_KEYS).distinct()
-
-
 def start_sales_to_silver(spark: SparkSession, landing_path: str, lake: Lakehouse,
                           checkpoint: str, as_of: dt.date | str | None = None,
                           available_now: bool = True, file_format: str = "parquet",
                           loaded: DataFrame | None = None) -> StreamingQuery:
     """Add the cleaned rows of new files to ``silver.property_sales``.
 
-    Every version of the table that this job writes has the keys of all rows loaded so
-    far beside it.  A batch adds only rows with new keys, and the table and its keys
-    change in one step, so a batch that runs again after a stop adds nothing twice.
-    A table built by another job has no such keys: pass the raw rows it was built
-    from as ``loaded``.
+    Each batch writes its own rows only, see :mod:`estatelake.jobs.sales_table`, and adds nothing
+    twice if it runs again after a stop.  A table that was stored as a whole cannot tell
+    copies: pass the raw rows it was built from as ``loaded``, and the first batch stores it anew.
     """
     def add(batch: DataFrame, _epoch: int) -> None:
         session = batch.sparkSession
-        stored, keys = stored_beside(session, lake, SILVER, "property_sales", LOADED_ROWS)
-        if keys is None and loaded is not None:
-            keys = loaded_row_keys(loaded)
-        if keys is None and stored:
-            raise ValueError("silver.property_sales was built by another job: pass the raw rows it holds as `loaded`")
-        fresh = with_row_keys(batch)
-        if keys is not None:
-            fresh = fresh.join(keys, list(ROW_KEYS), "left_anti")
-        rows, known = clean_property_sales(fresh.drop(*ROW_KEYS), as_of=as_of), fresh.select(*ROW_KEYS).distinct()
-        if stored:
-            rows = session.table(f"{SILVER}.property_sales").unionByName(rows)
-        publish(rows, lake, SILVER, "property_sales", "enforce" if stored else "replace",
-                beside={LOADED_ROWS: known if keys is None else keys.union(known)})
+        if sales_table.grows_by_loads(session, lake):
+            sales_table.add_sales(batch, as_of)
+        elif loaded is not None:
+            sales_table.store_sales(loaded, lake, as_of)
+            sales_table.add_sales(batch, as_of)
+        elif stored_here(session, lake, SILVER, sales_table.NAME):
+            raise ValueError("silver.property_sales was stored as a whole: pass the raw rows it holds as `loaded`")
+        else:
+            sales_table.store_sales(batch, lake, as_of)
 
     writer = (sales_stream(spark, landing_path, file_format).writeStream.foreachBatch(add)
               .option("checkpointLocation", checkpoint))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelake.jobs.inputs import AS_OF
+from estatelake.jobs.sales_table import stored_sales
 from estatelake.plans.cleaning import clean_listings, clean_property_sales
 from estatelake.plans.snapshots import latest_listing_snapshot, upsert_listing_snapshots
 from estatelake.sources.raw import raw_listings, raw_sales
@@ -72,12 +73,12 @@ def test_sales_stream_survives_restart(spark, data_dir, scratch_dir, lake):
             chunk.write.mode("append").parquet(f"{scratch_dir}/landing/run-{id(run)}-{i}")
         sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, checkpoint,
                                            as_of=AS_OF).awaitTermination()
-    silver = read_table(spark, "silver", "property_sales")
+    silver = stored_sales(spark)
     expected = clean_property_sales(raw, as_of=AS_OF, copy_key=SALES_COPY_KEY)
     assert_same_rows(spark_rows(silver), spark_rows(expected.select(*silver.columns)))
     sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, checkpoint,
                                        as_of=AS_OF).awaitTermination()
-    assert read_table(spark, "silver", "property_sales").count() == expected.count()
+    assert stored_sales(spark).count() == expected.count()
 
 
 def test_new_sales_join_a_table_built_in_one_go(spark, data_dir, scratch_dir, lake):
@@ -90,12 +91,12 @@ def test_new_sales_join_a_table_built_in_one_go(spark, data_dir, scratch_dir, la
     run = lambda checkpoint: sales_stream.start_sales_to_silver(
         spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/{checkpoint}", as_of=AS_OF, loaded=first).awaitTermination()
     run("checkpoint")
-    silver = read_table(spark, "silver", "property_sales")
+    silver = stored_sales(spark)
     assert_same_rows(spark_rows(silver), spark_rows(clean(raw).select(*silver.columns)))
     count = silver.count()
     run("checkpoint")
     run("lost-checkpoint")  # all files come again
-    assert read_table(spark, "silver", "property_sales").count() == count
+    assert stored_sales(spark).count() == count
 
 
 def test_files_that_number_their_rows_alike_are_loaded_in_full(spark, data_dir, scratch_dir, lake):
@@ -106,10 +107,10 @@ def test_files_that_number_their_rows_alike_are_loaded_in_full(spark, data_dir,
     first.write.parquet(f"{scratch_dir}/landing/1")  # both in one batch
     whole = clean_property_sales(raw, as_of=AS_OF)
     sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/a", as_of=AS_OF).awaitTermination()
-    assert read_table(spark, "silver", "property_sales").count() == whole.count()
+    assert stored_sales(spark).count() == whole.count()
     first.write.parquet(f"{scratch_dir}/landing/2")  # a file landed again adds nothing
     sales_stream.start_sales_to_silver(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/a", as_of=AS_OF).awaitTermination()
-    assert_same_rows(spark_rows(read_table(spark, "silver", "property_sales")), spark_rows(whole))
+    assert_same_rows(spark_rows(stored_sales(spark)), spark_rows(whole))
     sales_stream.start_borough_prices(spark, f"{scratch_dir}/landing", lake, f"{scratch_dir}/b", as_of=AS_OF).awaitTermination()
     assert sum(r["sales_count"] for r in read_table(spark, "gold", "borough_prices_live").collect()) == whole.count()
 
