@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.jobs.inputs import silver_listings, silver_sales
-from estatelake.plans import comparables, histories, reports
+from estatelake.jobs.inputs import silver_listings, silver_sales, silver_weather
+from estatelake.plans import change_points, comparables, histories, reports, seasonal
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,3 +86,18 @@ def nearest_comparable_rents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly price index per borough, adjusted for what was sold."""
     return comparables.mix_adjusted_price_index(silver_sales(spark, source_dir))
+
+
+def sales_totals_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals and subtotals by place, building class and year."""
+    return reports.sales_totals_by_level(silver_sales(spark, source_dir))
+
+
+def sales_last_known_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dated sale with the latest valid weather up to its day."""
+    return seasonal.sales_last_known_weather(silver_sales(spark, source_dir), silver_weather(spark, source_dir))
+
+
+def price_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of steady price level per area, and the changes between them."""
+    return change_points.price_change_points(silver_sales(spark, source_dir))

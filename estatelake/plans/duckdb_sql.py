@@ -630,3 +630,19 @@ SELECT address, area_name, borough_name, category, sale_date, sale_price, coales
   (sale_price - gross_square_feet * per_foot) / (gross_square_feet * per_foot) * 100 AS value_gap_pct
 FROM s LEFT JOIN v ON s.row_id = v.row_id
 """
+
+SALES_TOTALS_BY_LEVEL_SQL = f"""
+WITH s AS (SELECT borough_name, {_area('neighborhood')} AS area_name, {_area('building_class_category')} AS category,
+             year(sale_date) AS sale_year, sale_price FROM ({SILVER_SALES_SQL}))
+SELECT CASE WHEN grouping(area_name) = 0 THEN 'area' WHEN grouping(borough_name) = 0 THEN 'borough' ELSE 'city' END AS place_level,
+  borough_name, area_name, grouping(category) = 0 AS by_category, category, grouping(sale_year) = 0 AS by_year, sale_year,
+  count(*) AS sales_count, CAST(sum(sale_price) AS BIGINT) AS total_sale_price, avg(sale_price) AS avg_sale_price
+FROM s GROUP BY ROLLUP (borough_name, area_name), CUBE (category), CUBE (sale_year)
+"""
+
+SALES_LAST_KNOWN_WEATHER_SQL = f"""
+WITH w AS (SELECT date, avg(mean_temperature) AS mean_temperature FROM ({SILVER_WEATHER_SQL}) GROUP BY date)
+SELECT address, borough_name, sale_date, sale_price, date AS weather_date,
+  CAST(date_diff('day', date, sale_date) AS INTEGER) AS days_old, mean_temperature
+FROM (SELECT * FROM ({SILVER_SALES_SQL}) WHERE sale_date IS NOT NULL) s ASOF LEFT JOIN w ON s.sale_date >= w.date
+"""

@@ -50,6 +50,30 @@ def yearly_area_prices(sales: DataFrame) -> DataFrame:
             .drop("_previous"))
 
 
+def sales_totals_by_level(sales: DataFrame) -> DataFrame:
+    """Count, total and mean of sales for the city, each borough and each area, with and without a
+    division by building class and by year of sale.
+
+    Missing names and dates form groups of their own, apart from the totals.  The sales are
+    summed to the finest level first, so only those sums are repeated for the twelve levels.
+    """
+    finest = (sales.groupBy("borough_name", area_name(F.col("neighborhood")).alias("area_name"),
+                            area_name(F.col("building_class_category")).alias("category"),
+                            F.year("sale_date").alias("sale_year"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("sale_price").cast("bigint")).alias("price_sum")))
+    places = ([], ["borough_name"], ["borough_name", "area_name"])
+    levels = [[F.col(c) for c in (*place, *category, *year)]
+              for place in places for category in ([], ["category"]) for year in ([], ["sale_year"])]
+    split = lambda column: F.grouping(column) == 0
+    return (finest.groupingSets(levels, "borough_name", "area_name", "category", "sale_year")
+            .agg(F.when(split("area_name"), "area").when(split("borough_name"), "borough").otherwise("city").alias("place_level"),
+                 split("category").alias("by_category"), split("sale_year").alias("by_year"),
+                 F.sum("n").alias("sales_count"), F.sum("price_sum").alias("total_sale_price"))
+            .select("place_level", "borough_name", "area_name", "by_category", "category", "by_year", "sale_year",
+                    "sales_count", "total_sale_price",
+                    (F.col("total_sale_price") / F.col("sales_count")).alias("avg_sale_price")))
+
+
 def area_vs_borough_price_change(sales: DataFrame, threshold_pct_points: float = 20.0) -> DataFrame:
     """Per area and sale year with a previous year: the area's change in mean
     sale price beside its borough's change, their difference in percentage

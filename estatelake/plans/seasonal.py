@@ -11,7 +11,7 @@ to P.  The results equal aggregating the full pair relation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.areas import area_name
@@ -131,3 +131,22 @@ def weather_gaps(weather: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 DAY"))).alias("date"))
     present = weather.select("date").distinct()
     return days.join(present, "date", "left_anti")
+
+
+def sales_last_known_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every dated sale with the latest valid weather up to its day and that weather's age in days.
+
+    The look-back runs over distinct days, not sales: at most one row per calendar day
+    reaches its window, and the sales then join on their day.
+    """
+    known = weather.groupBy("date").agg(F.avg("mean_temperature").alias("mean_temperature"))
+    dated = sales.where("sale_date is not null")
+    days = dated.select("sale_date").distinct().join(known, F.col("sale_date") == F.col("date"), "full")
+    day = F.coalesce("sale_date", "date")
+    so_far = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.when(F.col("date").isNotNull(), F.struct("date", "mean_temperature"))
+    latest = days.select(day.alias("sale_date"), F.last(seen, ignorenulls=True).over(so_far).alias("_seen"))
+    return (dated.join(latest, "sale_date", "left")
+            .select("address", "borough_name", "sale_date", "sale_price", F.col("_seen.date").alias("weather_date"),
+                    F.datediff("sale_date", F.col("_seen.date")).alias("days_old"),
+                    F.col("_seen.mean_temperature").alias("mean_temperature")))

@@ -61,6 +61,8 @@ CASES = {
     "area_supply_growth": (reports.area_supply_growth, Q.AREA_SUPPLY_GROWTH_SQL),
     "resale_gains": (reports.resale_gains, Q.RESALE_GAINS_SQL),
     "comparable_sale_values": (reports.comparable_sale_values, Q.COMPARABLE_SALE_VALUES_SQL),
+    "sales_totals_by_level": (reports.sales_totals_by_level, Q.SALES_TOTALS_BY_LEVEL_SQL),
+    "sales_last_known_weather": (reports.sales_last_known_weather, Q.SALES_LAST_KNOWN_WEATHER_SQL),
     "listing_review_velocity": (snapshots.listing_review_velocity, Q.LISTING_REVIEW_VELOCITY_SQL),
 }
 
