@@ -6,8 +6,11 @@ at most one row per calendar month, is divided into periods in one task.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ TIE = 1e-6
 PERIODS = ("area_name string, borough_name string, period int, first_month date, last_month date, "
            "sales_count bigint, typical_price double, change_pct double")
 
+# Executors need no copy of this package: the functions below travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def price_change_points(sales: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Periods of steady price level per area, with the change from one to the next in percent.
