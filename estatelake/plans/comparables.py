@@ -7,10 +7,13 @@ freed from changes in what was sold.
 
 from __future__ import annotations
 
+import sys
+
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +117,10 @@ def nearest_comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
                     "farthest_metres", "avg_neighbour_price", gap.alias("price_gap_pct")))
 
 
+# Executors need no copy of this package: the function travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _year_effects(cells: pd.DataFrame) -> pd.DataFrame:
     """Solve one borough's model from the sums of its sales by year, area and category."""
     codes = [pd.factorize(cells[c], sort=c == "sale_year", use_na_sentinel=False) for c in ("sale_year", "area", "category")]
