@@ -8,7 +8,6 @@ freed from changes in what was sold.
 from __future__ import annotations
 
 import sys
-
 from functools import reduce
 
 import numpy as np
