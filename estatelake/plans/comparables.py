@@ -93,21 +93,24 @@ def nearest_comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
     more than ``k`` listings.  Those bound how far the nearest can be, so a second
     search in the cubes within that distance is complete, in towns and far from them.
     Listings without a valid position are left out.
+
+    Each search reads the narrow tables that the step before it stored.  As one plan, every
+    step would hold its inputs' plans several times over, and the plan alone would fill Spark's driver.
     """
-    points = cut_lineage(_located(listings))  # a narrow table that every step below reads
+    points = cut_lineage(_located(listings))
     # Of listings at one spot only the first can be among anyone's nearest.
     spot = Window.partitionBy("room_type", "latitude", "longitude").orderBy("id")
-    candidates = points.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= k + 1).drop("n", "latitude", "longitude")
-    cubes = (candidates.groupBy("room_type", *_SMALL).agg(F.count(F.lit(1)).alias("n"))
+    candidates = cut_lineage(points.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= k + 1).drop("n", "latitude", "longitude"))
+    cubes = (cut_lineage(candidates.groupBy("room_type", *_SMALL).agg(F.count(F.lit(1)).alias("n")))
              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
              .withColumns({f"{axis}_cube": F.expr(f"shiftright({axis}_small, level)") for axis in AXES}))
     filled = cubes.groupBy(*_CUBE).agg(F.sum("n").alias("held")).where(F.col("held") > k).drop("held")
     levels = cubes.join(filled, _CUBE).groupBy("room_type", *_SMALL).agg(F.min("level").alias("level"))
-    queries = (points.select("id", "room_type", *AXES, *_SMALL).join(levels, ["room_type", *_SMALL], "left")
-               .withColumn("level", F.coalesce("level", F.lit(TOP_LEVEL))).drop(*_SMALL))
+    queries = cut_lineage(points.select("id", "room_type", *AXES, *_SMALL).join(levels, ["room_type", *_SMALL], "left")
+                          .withColumn("level", F.coalesce("level", F.lit(TOP_LEVEL))).drop(*_SMALL))
     some = _nearest(queries.withColumn("reach", F.lit(0.0)), candidates, cubes, k, within_reach=False)
     bound = some.where(F.col("rank") == k).select("id", (F.col("metres") + 1.0).alias("reach"))
-    queries = queries.join(bound, "id", "left").withColumn("reach", F.coalesce("reach", F.lit(2.0 * EARTH_RADIUS)))
+    queries = cut_lineage(queries.join(bound, "id", "left").withColumn("reach", F.coalesce("reach", F.lit(2.0 * EARTH_RADIUS))))
     found = (_nearest(queries, candidates, cubes, k, within_reach=True).groupBy("id")
              .agg(F.count(F.lit(1)).cast("int").alias("n"), F.max("metres").alias("farthest_metres"), F.avg("other_price").alias("avg_neighbour_price")))
     gap = (F.col("price") - F.col("avg_neighbour_price")) / F.col("avg_neighbour_price") * 100

@@ -12,6 +12,7 @@ import pytest
 from estatelake.jobs.inputs import silver_listings, silver_sales, silver_weather
 from estatelake.plans import areas, boroughs, rankings, reports, seasonal
 from estatelake.plans.cleaning import tag_listings, tag_sales, tag_weather
+from estatelake.plans.comparables import nearest_comparable_rents
 from estatelake.sources.raw import raw_listings, raw_sales, raw_weather
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -80,3 +81,9 @@ def test_sales_filters_run_before_copy_removal(inputs):
     # A filter can reach the scan only if it sits below the copy-removal aggregate.
     text = plan(boroughs.borough_sale_prices(inputs[1]))
     assert "PushedFilters: [IsNotNull(borough), IsNotNull(sale_price)]" in text
+
+
+def test_search_for_comparable_rents_has_a_small_plan(inputs):
+    # Counted in the tree, before the details of each step.
+    tree = plan(nearest_comparable_rents(inputs[0])).split("\n\n")[0]
+    assert 0 < tree.count("Exchange") <= 20
