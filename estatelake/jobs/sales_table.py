@@ -75,8 +75,14 @@ def add_sales(raw: DataFrame, as_of: dt.date | str | None = None) -> None:
     stored = read_table(spark, SILVER, NAME)
     rows = _cleaned(raw, as_of)
     years = [r[0] for r in rows.select(YEAR).distinct().collect()]
-    known = stored.where(in_years(years)).select(*ROW_KEYS)
-    _append(rows.join(known, list(ROW_KEYS), "left_anti").withColumn(LOAD, F.lit(_load_number(stored))), TABLE)
+    new = not_stored(rows, stored.where(in_years(years)))
+    _append(new.withColumn(LOAD, F.lit(_load_number(stored))), TABLE)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that ``stored`` has no copy of."""
+    # Merged where the keys lie: a broadcast would bring the stored keys to the driver at every load.
+    return rows.join(stored.select(*ROW_KEYS).hint("merge"), list(ROW_KEYS), "left_anti")
 
 
 def restate_sales_year(corrected: DataFrame, lake: Lakehouse, year: int, as_of: dt.date | str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ import io
 import pytest
 
 from estatelake.jobs.inputs import silver_listings, silver_sales, silver_weather
+from estatelake.jobs.sales_table import not_stored
+from estatelake.operators.copies import with_row_keys
 from estatelake.plans import areas, boroughs, rankings, reports, seasonal
 from estatelake.plans.cleaning import tag_listings, tag_sales, tag_weather
 from estatelake.plans.comparables import nearest_comparable_rents
@@ -87,3 +89,9 @@ def test_search_for_comparable_rents_has_a_small_plan(inputs):
     # Counted in the tree, before the details of each step.
     tree = plan(nearest_comparable_rents(inputs[0])).split("\n\n")[0]
     assert 0 < tree.count("Exchange") <= 20
+
+
+def test_loads_compare_with_stored_sales_without_a_broadcast(inputs):
+    rows = with_row_keys(inputs[4])
+    text = plan(not_stored(rows, rows))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
