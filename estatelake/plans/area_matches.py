@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.areas import UNKNOWN_BOROUGH
+from estatelake.operators.lineage import cut_lineage
 from estatelake.plans.areas import AREA, neighborhood_stats_keyed, property_stats_keyed, unmatched_areas
 
 MAX_EDITS = 2
@@ -25,7 +26,9 @@ def suggest_area_matches(listings: DataFrame, sales: DataFrame, max_edits: int =
     the smaller name and borough.  An area in an unknown borough may belong to any borough but is never
     suggested.  Areas without a candidate stay, with NULLs.
     """
-    nstats, pstats = neighborhood_stats_keyed(listings), property_stats_keyed(sales)
+    # One row per area, stored once.  Within one plan Spark would clean all rows again for each use, and
+    # cut the names into pieces row by row, before the rows are grouped.
+    nstats, pstats = cut_lineage(neighborhood_stats_keyed(listings)), cut_lineage(property_stats_keyed(sales))
     place = F.lower(F.trim("borough"))
     unknown = place == UNKNOWN_BOROUGH.lower()
     seeking = (unmatched_areas(nstats, pstats).where("area_name is not null")

@@ -13,6 +13,7 @@ from estatelake.jobs.inputs import silver_listings, silver_sales, silver_weather
 from estatelake.jobs.sales_table import not_stored
 from estatelake.operators.copies import with_row_keys
 from estatelake.plans import areas, boroughs, rankings, reports, seasonal
+from estatelake.plans.area_matches import suggest_area_matches
 from estatelake.plans.cleaning import tag_listings, tag_sales, tag_weather
 from estatelake.plans.comparables import nearest_comparable_rents
 from estatelake.sources.raw import raw_listings, raw_sales, raw_weather
@@ -95,3 +96,7 @@ def test_loads_compare_with_stored_sales_without_a_broadcast(inputs):
     rows = with_row_keys(inputs[4])
     text = plan(not_stored(rows, rows))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_area_matches_work_on_areas_alone(inputs):
+    assert "Scan parquet" not in plan(suggest_area_matches(inputs[0], inputs[1]))
