@@ -9,7 +9,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from estatelake.llm import line_chunks
 from estatelake.llm.credentials import find_credentials
 from estatelake.llm.decontamination import find_leaks
 from estatelake.llm.host_reputation import Rule, host_reputation, judge_urls
@@ -81,6 +83,30 @@ def test_repeated_passages_stay_once(spark):
     assert [out[i].text for i in range(4, len(texts))] == texts[4:]
 
 
+def test_chunks_end_with_the_content(spark):
+    rng = random.Random(3)
+    passage = [" ".join(_text(rng, 6)) for _ in range(60)]
+    starts = []
+    for before in (["one"], ["two", "three", "four"]):
+        chunks = line_chunks._chunks(F.lit("\n".join(before + passage)), line_chunks.ChunkSettings())
+        rows = spark.range(1).select(F.inline(chunks)).collect()
+        starts.append([r["at"] - len(before) for r in rows if r["at"] >= len(before) + 2])
+    assert starts[0] == starts[1] and 5 < len(starts[0]) < 40
+
+
+def test_only_equal_text_is_removed(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(_text(rng, 60)) for _ in range(2)]
+    docs = _frame(spark, [*texts, texts[0]])
+
+    def same_hash(keyed, settings):  # as if the hashes of all lines were equal
+        first = keyed.where("doc_id = 0").select(F.struct("doc_id", "row_key", F.lit(0).alias("at")).alias("source"))
+        return keyed.where("doc_id > 0").select("doc_id", "row_key", F.lit(0).alias("at")).crossJoin(first)
+
+    monkeypatch.setattr(line_chunks, "repeated_lines", same_hash)
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_passages_of_few_lines_go_whole(spark):
     rng = random.Random(12)
     line = lambda n: " ".join(_text(rng, n))
