@@ -72,12 +72,12 @@ def _nearest(queries: DataFrame, candidates: DataFrame, cubes: DataFrame, k: int
         edge = lambda sign: f"shiftright(int(greatest(0, {axis} {sign} reach) / {SMALLEST_CUBE}), level)"
         queries = queries.withColumn(f"{axis}_cube", F.explode(F.expr(f"sequence({edge('-')}, {edge('+')})")))
     # Candidates go to the levels at which a query asks for their cube, mostly one or two.
-    asked = cubes.join(queries.select(*_CUBE).distinct(), _CUBE).select(*_CUBE, *_SMALL)
-    others = candidates.join(asked, ["room_type", *_SMALL]).select(
+    asked = cubes.join(queries.select(*_CUBE).distinct().hint("merge"), _CUBE).select(*_CUBE, *_SMALL)
+    others = candidates.join(asked.hint("merge"), ["room_type", *_SMALL]).select(
         *_CUBE, F.col("id").alias("other"), F.col("price").alias("other_price"), *[F.col(a).alias(f"other_{a}") for a in AXES])
     chord = F.sqrt(reduce(lambda a, b: a + b, [F.pow(F.col(a) - F.col(f"other_{a}"), F.lit(2)) for a in AXES]))
     metres = F.round(2 * EARTH_RADIUS * F.asin(F.least(F.lit(1.0), chord / (2 * EARTH_RADIUS)))).cast("long")
-    pairs = queries.join(others, _CUBE).where(F.col("id") != F.col("other"))
+    pairs = queries.join(others.hint("merge"), _CUBE).where(F.col("id") != F.col("other"))
     if within_reach:
         pairs = pairs.where(chord <= F.col("reach"))
     first = Window.partitionBy("id").orderBy("metres", "other")
@@ -96,6 +96,7 @@ def nearest_comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
 
     Each search reads the narrow tables that the step before it stored.  As one plan, every
     step would hold its inputs' plans several times over, and the plan alone would fill Spark's driver.
+    Joins merge where the rows lie: Spark takes these tables for smaller than they are and would broadcast them.
     """
     points = cut_lineage(_located(listings))
     # Of listings at one spot only the first can be among anyone's nearest.
@@ -105,16 +106,16 @@ def nearest_comparable_rents(listings: DataFrame, k: int = 10) -> DataFrame:
              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
              .withColumns({f"{axis}_cube": F.expr(f"shiftright({axis}_small, level)") for axis in AXES}))
     filled = cubes.groupBy(*_CUBE).agg(F.sum("n").alias("held")).where(F.col("held") > k).drop("held")
-    levels = cubes.join(filled, _CUBE).groupBy("room_type", *_SMALL).agg(F.min("level").alias("level"))
-    queries = cut_lineage(points.select("id", "room_type", *AXES, *_SMALL).join(levels, ["room_type", *_SMALL], "left")
+    levels = cubes.join(filled.hint("merge"), _CUBE).groupBy("room_type", *_SMALL).agg(F.min("level").alias("level"))
+    queries = cut_lineage(points.select("id", "room_type", *AXES, *_SMALL).join(levels.hint("merge"), ["room_type", *_SMALL], "left")
                           .withColumn("level", F.coalesce("level", F.lit(TOP_LEVEL))).drop(*_SMALL))
     some = _nearest(queries.withColumn("reach", F.lit(0.0)), candidates, cubes, k, within_reach=False)
     bound = some.where(F.col("rank") == k).select("id", (F.col("metres") + 1.0).alias("reach"))
-    queries = cut_lineage(queries.join(bound, "id", "left").withColumn("reach", F.coalesce("reach", F.lit(2.0 * EARTH_RADIUS))))
+    queries = cut_lineage(queries.join(bound.hint("merge"), "id", "left").withColumn("reach", F.coalesce("reach", F.lit(2.0 * EARTH_RADIUS))))
     found = (_nearest(queries, candidates, cubes, k, within_reach=True).groupBy("id")
              .agg(F.count(F.lit(1)).cast("int").alias("n"), F.max("metres").alias("farthest_metres"), F.avg("other_price").alias("avg_neighbour_price")))
     gap = (F.col("price") - F.col("avg_neighbour_price")) / F.col("avg_neighbour_price") * 100
-    return (points.select("id", "room_type", "price").join(found, "id", "left")
+    return (points.select("id", "room_type", "price").join(found.hint("merge"), "id", "left")
             .select("id", "room_type", "price", F.coalesce("n", F.lit(0)).alias("neighbour_count"),
                     "farthest_metres", "avg_neighbour_price", gap.alias("price_gap_pct")))
 

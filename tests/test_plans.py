@@ -89,7 +89,7 @@ def test_sales_filters_run_before_copy_removal(inputs):
 def test_search_for_comparable_rents_has_a_small_plan(inputs):
     # Counted in the tree, before the details of each step.
     tree = plan(nearest_comparable_rents(inputs[0])).split("\n\n")[0]
-    assert 0 < tree.count("Exchange") <= 20
+    assert 0 < tree.count("Exchange") <= 20 and "Broadcast" not in tree
 
 
 def test_loads_compare_with_stored_sales_without_a_broadcast(inputs):
