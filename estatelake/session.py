@@ -1,6 +1,6 @@
 """Session settings for running the jobs at scale.
 
-The jobs set no configuration themselves; the cluster's session decides.
+The jobs leave the session's configuration as it is; the cluster's session decides.
 :func:`tune_for_input` applies the settings the plans are designed around:
 adaptive execution (runtime broadcast of small per-area tables, coalescing
 of small shuffle partitions, splitting of skewed join partitions) and

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelake.operators.columns import DuplicateColumnError, sanitize_names, suffix_repeated
 from estatelake.operators.copies import mark_surviving_copy, skip_leading
+from estatelake.operators.lineage import cut_lineage
 from estatelake.operators.ranking import rank_within, top_n
 from estatelake.operators.trimming import trimmed_means
 
@@ -132,3 +134,17 @@ def test_command_line_lists_jobs():
     jobs = available_jobs()
     assert {"property_revenue", "clean_listings", "cleaning_summary", "trimmed_area_sale_prices",
             "latest_listing_snapshot", "sale_price_model"} <= set(jobs)
+
+
+def test_shuffle_files_go_once_a_checkpoint_is_written(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before, settings = files(), dict(spark.conf.getAll)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count()
+    cut = cut_lineage(counts)
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert dict(spark.conf.getAll) == settings
+    assert sorted(cut.collect()) == sorted(counts.collect())
