@@ -23,30 +23,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(links.where("high > low").distinct())
     while not _all_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))
-    stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-    return stars.union(centres)
+    return _pairs(links, "node", "component", ("high", "low"), ("low", "low")).distinct()
+
+
+def _pairs(links: DataFrame, one: str, other: str, *ends: tuple[str, str]) -> DataFrame:
+    """A row (``one``, ``other``) for each pair of columns or expressions in ``ends``, from one pass over ``links``."""
+    rows = F.array(*[F.struct(F.expr(a).alias(one), F.expr(b).alias(other)) for a, b in ends])
+    return links.select(F.explode(rows).alias("row")).select("row.*")
 
 
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or linked to a single smaller node."""
-    ends = links.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")),
-                                          F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))).alias("end"))
-    return (ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least"))
+    ends = _pairs(links, "node", "up", ("high", "1"), ("low", "0"))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
             .where("up > 1 or up > least").isEmpty())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
-    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
-        links.select(F.col("low").alias("node"), F.col("high").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    return (both.where("other > node").join(least, "node")
-            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
+    least = (_pairs(links, "node", "other", ("high", "low"), ("low", "high"))
+             .groupBy("node").agg(F.min("other").alias("least")))
+    return (links.select(F.col("low").alias("node"), "high").join(least, "node")
+            .select("high", F.least("node", "least").alias("low")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    rest = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return rest.union(least.select("high", F.col("least").alias("low"))).distinct()
+    return (_pairs(links.join(least, "high"), "high", "low", ("high", "least"), ("low", "least"))
+            .where("high > low").distinct())
